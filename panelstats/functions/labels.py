@@ -17,14 +17,15 @@ def provider_id(de_id: Column | str) -> Column:
 def repair_label(label: Column | str) -> Column:
     """Replace the first case-sensitive 'Recieved' with 'Received'."""
     c = F.col(label) if isinstance(label, str) else label
-    return F.regexp_replace(c, r"(?s)^(.*?)Recieved", "$1Received")
+    at = F.locate("Recieved", c)
+    return F.when(at > 0, F.overlay(c, F.lit("Received"), at, F.lit(8))).otherwise(c)
 
 
 def metric_key(label: Column | str) -> Column:
     """Cleaned metric key: repair the typo, lower-case, turn each run of
     non-alphanumerics into '_' and trim '_' from both ends."""
     snake = F.regexp_replace(F.lower(repair_label(label)), r"[^a-z0-9]+", "_")
-    return F.regexp_replace(snake, r"^_+|_+$", "")
+    return F.btrim(snake, F.lit("_"))
 
 
 def recode_role(grouper: Column | str, recode: dict[str, str] | None = None) -> Column:

@@ -38,6 +38,12 @@ def with_keys(extract: DataFrame) -> DataFrame:
     )
 
 
+def packed_order() -> Column:
+    """Source order as one long, sheet_ord * 2^40 + row_no: cheaper to
+    compare than a struct, and equal to the first-delivered order."""
+    return F.col("sheet_ord").cast("long") * F.lit(1 << 40) + F.col("row_no")
+
+
 def delivery_order(rule: str = FIRST_DELIVERED) -> Column:
     """Sort key whose minimum is the row that wins a duplicate key.
 
@@ -46,7 +52,7 @@ def delivery_order(rule: str = FIRST_DELIVERED) -> Column:
     higher row_no (a re-sent row replaces the earlier version).
     """
     if rule == FIRST_DELIVERED:
-        return F.struct(F.col("sheet_ord").alias("s"), F.col("row_no").alias("r"))
+        return packed_order()
     if rule == LATEST_DELIVERED:
         return F.struct(
             F.col("sheet_ord").alias("s"),
@@ -101,7 +107,7 @@ def pivot_periods(
     """Rows per (id, type, group, login_dept, month) with one raw column per
     input measure, before any filtering or derivation.
 
-    `first_seen` is the source position (sheet_ord, row_no) of the earliest
+    `first_seen` is the packed source position of the earliest
     contributing sheet row, used to pick a provider's first role.
     """
     metric_measures = catalog.METRIC_MEASURES if metric_measures is None else metric_measures
@@ -113,9 +119,7 @@ def pivot_periods(
         F.min_by(values, F.when(F.col("metric_key").isin(keys), order)).alias(measure)
         for measure, keys in by_measure.items()
     ]
-    first_seen = F.min(
-        F.struct(F.col("sheet_ord").alias("s"), F.col("row_no").alias("r"))
-    ).alias("first_seen")
+    first_seen = F.min(packed_order()).alias("first_seen")
     grouped = keyed.groupBy(*GROUP_KEYS).agg(*aggs, first_seen)
     periods = F.array(
         *[

@@ -21,16 +21,30 @@ from panelstats.sources import extract as ex
 from panelstats.sources import storage
 
 
+def _write_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    return back.select(*df.columns)
+
+
 def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.read_extract(spark, data_dir)
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel_ops.build_panel(_extract(spark, data_dir))
+    """The panel, built once and stored in this run's folder: most jobs use
+    it several times (month calendar, provider sums, the rows themselves),
+    and reading the stored columns is far cheaper than repeating the pivot."""
+    built = panel_ops.build_panel(_extract(spark, data_dir))
+    return _write_read(built, f"{storage.run_folder(spark, 'panel')}/panel")
 
 
 def _full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.full_panel(_panel(spark, data_dir))
+    full = enrich.full_panel(_panel(spark, data_dir))
+    return _write_read(full, f"{storage.run_folder(spark, 'full_panel')}/full_panel")
 
 
 # Reading and reshaping the extract.
@@ -60,21 +74,12 @@ def long_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # The panel and its snapshots.
 
 
-def _write_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    back = df.sparkSession.read.schema(df.schema).parquet(path)
-    return back.select(*df.columns)
-
-
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the panel, saving the raw extract snapshot and the panel
     (partitioned by month), and return the saved panel."""
     folder = storage.run_folder(spark, "clean_panel")
     ingest_usage_extract(spark, data_dir).write.parquet(f"{folder}/raw_extract")
-    panel = panel_ops.public_panel(_panel(spark, data_dir))
+    panel = panel_ops.public_panel(panel_ops.build_panel(_extract(spark, data_dir)))
     return _write_read(panel, f"{folder}/panel", partition_by="month")
 
 
