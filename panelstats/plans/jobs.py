@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats import catalog
-from panelstats.operators import enrich, inequality, panel as panel_ops, providers, summary
+from panelstats.operators import coverage, departments, effort, enrich, inequality, monthly, providers, summary
+from panelstats.operators import panel as panel_ops
 from panelstats.sources import extract as ex
 from panelstats.sources import storage
 
@@ -208,3 +209,60 @@ def approx_gini(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lorenz_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return inequality.approx_lorenz_deciles(_panel(spark, data_dir))
+
+
+# Months, coverage and roles.
+
+
+def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.month_spine(_panel(spark, data_dir))
+
+
+def monthly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.monthly_overview(_panel(spark, data_dir))
+
+
+def monthly_totals_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.monthly_totals_by_role(_panel(spark, data_dir))
+
+
+def completion_rates_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.completion_rates_by_role(_panel(spark, data_dir))
+
+
+def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.panel_coverage(panel_ops.dedup_extract(_extract(spark, data_dir)))
+
+
+def provider_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.provider_roles(_extract(spark, data_dir))
+
+
+# Departments and sites.
+
+
+def department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return departments.department_summary(_panel(spark, data_dir), ex.read_departments(spark, data_dir))
+
+
+def department_top_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return departments.department_top_providers(_panel(spark, data_dir))
+
+
+def department_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.department_monthly_trends(_panel(spark, data_dir))
+
+
+def site_role_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return departments.site_role_rollup(_panel(spark, data_dir), ex.read_departments(spark, data_dir))
+
+
+# Effort buckets.
+
+
+def effort_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return effort.effort_quartile(enrich.provider_effort(_panel(spark, data_dir)))
+
+
+def effort_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return effort.effort_boxplot(_full(spark, data_dir))
