@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats import catalog
-from panelstats.operators import coverage, departments, effort, enrich, inequality, monthly, providers, summary
+from panelstats.functions.labels import cohort
+from panelstats.operators import coverage, departments, effort, enrich, inequality, inference, monthly, providers, summary
 from panelstats.operators import panel as panel_ops
 from panelstats.sources import extract as ex
 from panelstats.sources import storage
@@ -266,3 +267,47 @@ def effort_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effort_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     return effort.effort_boxplot(_full(spark, data_dir))
+
+
+# Regression, correlation and group comparisons.
+
+
+def _fit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider-months for the after-hours line: in-basket outliers out."""
+    panel = _panel(spark, data_dir)
+    x = F.col("sys_ib_hrs")
+    return panel.where(x.isNull() | (x <= catalog.INBASKET_OUTLIER_HOURS))
+
+
+def after_hours_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit = inference.line_fit(_fit_rows(spark, data_dir), "sys_ib_hrs", "sys_aft_hrs")
+    return fit.select("n", "slope", "intercept", "r2", "mean_x", "mean_y")
+
+
+def after_hours_fit_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit = inference.line_fit(_fit_rows(spark, data_dir), "sys_ib_hrs", "sys_aft_hrs")
+    return inference.fit_band(fit)
+
+
+def workload_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    measures = list(catalog.PANEL_MEASURES) + ["prv_n", "bsn_days", "fte"]
+    return inference.correlations(_full(spark, data_dir), measures)
+
+
+def _rates_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    ranking = providers.provider_ranking(_panel(spark, data_dir))
+    return ranking.select("id", F.col("sys_ib_hrs_per_sch_week").alias("rate"), cohort("type").alias("group"))
+
+
+def welch_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.welch_by(_rates_by_cohort(spark, data_dir), "rate", "group", "Staff", "Trainee")
+
+
+def rank_sum_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.rank_sum(_rates_by_cohort(spark, data_dir), "rate", "group", "Staff", "Trainee")
+
+
+def staff_trainee_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.group_mean_comparison(
+        _panel(spark, data_dir), catalog.PANEL_MEASURES, "group", "Staff", "Trainee"
+    )
