@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.functions.arith import div
+from panelstats.operators.joins import attach_row
 from panelstats.operators.ordering import gini_from_positions, positions
 from panelstats.operators.providers import strict_provider_total
 
@@ -49,7 +50,7 @@ def inbasket_inequality(panel: DataFrame) -> DataFrame:
     curve = lorenz_curve(totals, "total_sys_ib_hrs")
     g = gini(totals, "total_sys_ib_hrs").select("gini")
     # One row: a proven-size broadcast.
-    return curve.crossJoin(F.broadcast(g)).select(
+    return attach_row(curve, g).select(
         "id", "total_sys_ib_hrs", "i", "cum_prov_pct", "cum_hours_pct", "gini"
     )
 
@@ -121,7 +122,7 @@ def _binned(values: DataFrame, value: str, bins: int) -> DataFrame:
     probs = [k / bins for k in range(1, bins)]
     cuts = values.agg(F.percentile_approx(value, probs, 10 * bins).alias("_cuts"))
     # One row holding `bins - 1` cut points: a proven-size broadcast.
-    tagged = values.crossJoin(F.broadcast(cuts)).withColumn(
+    tagged = attach_row(values, cuts).withColumn(
         "_bin", F.size(F.filter("_cuts", lambda c: c < F.col(value)))
     )
     return tagged.groupBy("_bin").agg(
@@ -175,15 +176,16 @@ def approx_lorenz_deciles(panel: DataFrame, bins: int = APPROX_BINS) -> DataFram
     cum = _cumulative_bins(_binned(totals, "total_sys_ib_hrs", bins))
     spark = panel.sparkSession
     deciles = spark.range(1, 11).select(F.col("id").cast("int").alias("decile"))
+    # Each bin emits the deciles whose cut position k falls inside it.
+    at = F.explode(F.sequence(F.lit(1), F.lit(10))).alias("decile")
     k = F.floor(F.col("decile") * F.col("n") / 10.0)
     inside = (F.col("o") < k) & (k <= F.col("o") + F.col("c"))
     held = F.col("so") + (k - F.col("o")) * div("s", "c")
-    # Ten deciles against at most `bins` rows.
-    picked = F.broadcast(deciles).crossJoin(cum).where(inside).select(
+    picked = cum.select("*", at).where(inside).select(
         "decile", div(held, "total").alias("share")
     )
     overall = cum.agg(F.max("total").alias("total"))
-    out = deciles.crossJoin(F.broadcast(overall)).join(picked, "decile", "left")
+    out = attach_row(deciles, overall).join(picked, "decile", "left")
     share = F.when(
         F.col("total") != 0,
         F.when(F.col("decile") == 10, F.lit(1.0)).otherwise(F.coalesce(F.col("share"), F.lit(0.0))),

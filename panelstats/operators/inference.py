@@ -19,17 +19,10 @@ from pyspark.sql import functions as F
 
 from panelstats.functions.arith import div
 from panelstats.functions.distributions import normal_two_sided_p, t_quantile, t_two_sided_p
+from panelstats.operators.joins import attach_row
 from panelstats.operators.ordering import positions
 
 
-def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Every row of `df` with the columns of the single row of `one_row`."""
-    key = "_one"
-    return df.withColumn(key, F.lit(0)).join(
-        F.broadcast(one_row.withColumn(key, F.lit(0))), key
-    ).drop(key)
-
-
 def _null_nan(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 

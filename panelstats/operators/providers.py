@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelstats import catalog
 from panelstats.functions.arith import div, strict_total, total
+from panelstats.operators.joins import attach_row
 from panelstats.operators.ordering import exact_quantiles, positions
 
 YEAR_TOTALS: tuple[str, ...] = (
@@ -50,21 +51,27 @@ def weekly_rate(hours: Column | str, days: Column | str, days_per_week: int = ca
     return div(F.lit(float(days_per_week)) * (F.col(hours) if isinstance(hours, str) else hours), days)
 
 
-def provider_ranking(panel: DataFrame) -> DataFrame:
-    """Every provider ranked 1..n by ascending in-basket hours per scheduled
-    week, nulls last, ties by id as text."""
+def weekly_rates(panel: DataFrame) -> DataFrame:
+    """Per id: first role, yearly in-basket hours and scheduled days, and
+    in-basket hours per scheduled five-day week (null without days)."""
     totals = panel.groupBy("id").agg(
         first_role().alias("_r"),
         total("sys_ib_hrs").alias("total_sys_ib_hrs"),
         total("sch_days").alias("total_sch_days"),
     )
-    rated = totals.select(
+    return totals.select(
         "id",
         F.col("_r.type").alias("type"),
         "total_sys_ib_hrs",
         "total_sch_days",
         weekly_rate("total_sys_ib_hrs", "total_sch_days").alias("sys_ib_hrs_per_sch_week"),
     )
+
+
+def provider_ranking(panel: DataFrame) -> DataFrame:
+    """Every provider ranked 1..n by ascending in-basket hours per scheduled
+    week, nulls last, ties by id as text."""
+    rated = weekly_rates(panel)
     ranked = positions(rated, [F.col("sys_ib_hrs_per_sch_week").asc_nulls_last(), F.col("id")])
     return ranked.select(
         "id", "type", "total_sys_ib_hrs", "total_sch_days", "sys_ib_hrs_per_sch_week",
@@ -88,8 +95,8 @@ def high_burden_providers(ranking: DataFrame, prob: float = 0.9) -> DataFrame:
     all non-null rates (linear interpolation)."""
     rate = "sys_ib_hrs_per_sch_week"
     q = exact_quantiles(ranking, rate, [prob], names=["threshold"], tiebreak=[F.col("id")])
-    # One row: a proven-size broadcast.
-    joined = ranking.where(F.col(rate).isNotNull()).crossJoin(F.broadcast(q.select("threshold")))
+    # One row: a proven-size broadcast on a constant key.
+    joined = attach_row(ranking.where(F.col(rate).isNotNull()), q.select("threshold"))
     return joined.where(F.col(rate) > F.col("threshold")).select(
         "id", "type", F.col(rate).alias("rate"), "threshold", "rank"
     )
@@ -193,7 +200,7 @@ def burden_by_role(panel: DataFrame) -> DataFrame:
         F.sum("msg_all").alias("_msg"),
         F.sum("sys_ib_hrs").alias("_ib"),
     )
-    joined = by_type.crossJoin(F.broadcast(overall))
+    joined = attach_row(by_type, overall)
     return joined.select(
         "type",
         F.col("providers").cast("long").alias("providers"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelstats import catalog
 from panelstats.functions.arith import div
+from panelstats.operators.joins import attach_row
 from panelstats.operators.ordering import exact_quantiles
 
 STAT_COLUMNS: tuple[str, ...] = ("n", "sum", "min", "max", "mean", "sd", "median", "iqr", "cv")
@@ -132,7 +133,7 @@ def provider_mix(panel: DataFrame) -> DataFrame:
     pairs = panel.select("type", "id").distinct()
     by_type = pairs.groupBy("type").agg(F.count(F.lit(1)).alias("n"))
     overall = panel.agg(F.count_distinct("id").alias("total"))
-    rows = by_type.crossJoin(F.broadcast(overall))
+    rows = attach_row(by_type, overall)
     types = rows.select(
         F.col("type").alias("metric"),
         F.col("n").cast("long").alias("n"),

@@ -295,7 +295,7 @@ def workload_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rates_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranking = providers.provider_ranking(_panel(spark, data_dir))
+    ranking = providers.weekly_rates(_panel(spark, data_dir))
     return ranking.select("id", F.col("sys_ib_hrs_per_sch_week").alias("rate"), cohort("type").alias("group"))
 
 
