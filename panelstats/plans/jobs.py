@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from panelstats import catalog
 from panelstats.functions.labels import cohort
-from panelstats.operators import coverage, departments, effort, enrich, inequality, inference, monthly, providers, summary
+from panelstats.operators import approx, coverage, departments, effort, enrich, inequality, inference, monthly
+from panelstats.operators import providers, quality, summary
 from panelstats.operators import panel as panel_ops
 from panelstats.sources import extract as ex
 from panelstats.sources import storage
@@ -311,3 +312,84 @@ def staff_trainee_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.group_mean_comparison(
         _panel(spark, data_dir), catalog.PANEL_MEASURES, "group", "Staff", "Trainee"
     )
+
+
+# Approximate summaries for very large panels.
+
+
+def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.measure_quantiles(_panel(spark, data_dir), catalog.PANEL_MEASURES)
+
+
+def approx_department_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.grouped_quantiles(_panel(spark, data_dir), "psh_sys_ib_hrs", ["login_dept"])
+
+
+def approx_median_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    rates = providers.weekly_rates(_panel(spark, data_dir))
+    return approx.median(rates, "sys_ib_hrs_per_sch_week")
+
+
+def approx_distinct_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.distinct_providers(_panel(spark, data_dir))
+
+
+# Extract checks.
+
+
+def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.metric_catalog(_extract(spark, data_dir))
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = {
+        table: spark.read.parquet(ex.table_path(data_dir, table))
+        for table in (*ex.SHEET_TABLES.values(), ex.DEPARTMENTS_TABLE)
+    }
+    return quality.table_profile(tables)
+
+
+def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.extract_quality_report(_extract(spark, data_dir))
+
+
+def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.restatement_audit(_extract(spark, data_dir))
+
+
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rows that fail a check to their own table, build the panel
+    from the valid rows only, and return the quarantined rows."""
+    folder = storage.run_folder(spark, "quarantine")
+    bad, good = quality.split_invalid(_extract(spark, data_dir))
+    columns = ["sheet", "reason"] + [c for c in ex.RAW_COLUMNS if c != "sheet"]
+    saved = _write_read(bad.select(*columns), f"{folder}/quarantined")
+    valid_panel = panel_ops.public_panel(panel_ops.build_panel(good))
+    valid_panel.write.partitionBy("month").parquet(f"{folder}/panel")
+    return saved
+
+
+# Snapshots.
+
+
+def export_snapshots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Save the raw extract, the panel (partitioned by month) and the full
+    panel as typed Parquet snapshots below `target` (default: a snapshots
+    folder in the shared checkpoint directory), one new version each, and
+    return the row count of each."""
+    target = target or f"{storage.checkpoint_root(spark).rstrip('/')}/panelstats_snapshots"
+    raw = ex.raw_extract(_extract(spark, data_dir))
+    panel = _panel(spark, data_dir)
+    clean = panel_ops.public_panel(panel)
+    full = enrich.full_panel(clean).select(*catalog.FULL_PANEL_COLUMNS)
+    counts = []
+    for name, df, part in (("raw", raw, None), ("clean", clean, "month"), ("full", full, None)):
+        saved = _write_read(df, storage.new_version(f"{target}/{name}"), part)
+        counts.append((name, saved.count()))
+    return spark.createDataFrame(counts, "name string, rows bigint")
+
+
+def read_snapshot(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    """The latest saved snapshot `name` ('raw', 'clean' or 'full')."""
+    path = storage.latest_version(spark, f"{target}/{name}")
+    return None if path is None else spark.read.parquet(path)

@@ -8,6 +8,7 @@ its own, so nothing written earlier is ever removed.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,3 +40,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` in the shared checkpoint folder and read it back."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def new_version(base: str) -> str:
+    """A new folder below `base` whose name sorts after every earlier one.
+
+    Snapshots are never overwritten in place: each write adds a version,
+    and readers take the latest, so a failed write leaves the previous
+    snapshot readable and nothing is deleted."""
+    return f"{base.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """The newest complete version folder below `base`, or None."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return None
+    names = []
+    for status in fs.listStatus(path):
+        child = status.getPath()
+        if status.isDirectory() and child.getName().startswith("v"):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+                names.append(child.getName())
+    return f"{base.rstrip('/')}/{max(names)}" if names else None
