@@ -22,6 +22,7 @@ from panelstats.operators import providers, quality, summary
 from panelstats.operators import panel as panel_ops
 from panelstats.sources import extract as ex
 from panelstats.sources import storage
+from panelstats.streaming import incremental
 
 
 def _write_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -393,3 +394,54 @@ def read_snapshot(spark: SparkSession, target: str, name: str) -> DataFrame | No
     """The latest saved snapshot `name` ('raw', 'clean' or 'full')."""
     path = storage.latest_version(spark, f"{target}/{name}")
     return None if path is None else spark.read.parquet(path)
+
+
+# Incremental loads.
+
+
+def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the deliveries into a stored panel, earlier delivery days first
+    and the last delivery day after, then merge the last day again (a
+    replay leaves the table unchanged); returns the stored panel."""
+    base = storage.run_folder(spark, "panel_upsert")
+    rows = _extract(spark, data_dir)
+    day = F.to_date("delivered_at")
+    last_day = rows.agg(F.max(day)).first()[0]
+    latest = rows.where(day == F.lit(last_day))
+    earlier = rows.where(day < F.lit(last_day))
+    return incremental.upsert_deliveries(spark, base, [earlier, latest, latest])
+
+
+def incremental_panel_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both sheets into the stored panel; returns the panel."""
+    base = storage.run_folder(spark, "incremental_panel_load")
+    incremental.run_stream(spark, data_dir, base)
+    return incremental.read_table(spark, base, incremental.PANEL)
+
+
+def streaming_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both sheets, publishing revised monthly totals per batch."""
+    base = storage.run_folder(spark, "streaming_monthly_totals")
+    publish = incremental.publisher("monthly_totals", incremental.monthly_totals)
+    incremental.run_stream(spark, data_dir, base, publish)
+    return incremental.read_table(spark, base, "monthly_totals")
+
+
+def streaming_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both sheets, publishing provider totals per batch."""
+    base = storage.run_folder(spark, "streaming_provider_totals")
+    publish = incremental.publisher("provider_totals", incremental.provider_totals)
+    incremental.run_stream(spark, data_dir, base, publish)
+    return incremental.read_table(spark, base, "provider_totals")
+
+
+def streaming_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both sheets, counting rows per sheet and delivery day."""
+    base = storage.run_folder(spark, "streaming_delivery_counts")
+    incremental.delivery_counts_stream(spark, data_dir, base)
+    counts = incremental.read_table(spark, base, "delivery_counts")
+    return counts.groupBy("sheet", "delivery_day").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.count(F.lit(1)).cast("long").alias("distinct_row_no"),
+        F.sum("unknown_metric_rows").cast("long").alias("unknown_metric_rows"),
+    )
