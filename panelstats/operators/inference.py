@@ -16,6 +16,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelstats.functions.arith import div
 from panelstats.functions.distributions import normal_two_sided_p, t_quantile, t_two_sided_p
@@ -62,7 +63,7 @@ def line_fit(rows: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _t975(dof: pd.Series) -> pd.Series:
     return dof.map(lambda v: t_quantile(0.975, float(v)) if pd.notna(v) and v > 0 else None)
 

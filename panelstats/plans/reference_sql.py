@@ -1,0 +1,151 @@
+"""Plain SQL statements of what some jobs compute, for cross-checking.
+
+Each statement reads the delivered tables registered as views under their
+own names (usage_messages, usage_time, login_departments) and states the
+result directly, row by row, without any of the jobs' distributed tricks.
+The tests run them in an embedded SQL engine and compare.
+"""
+
+from __future__ import annotations
+
+from panelstats import catalog
+
+
+def _sum(cols: list[str]) -> str:
+    return " + ".join(cols)
+
+
+def _panel_sql() -> str:
+    periods = "\n  UNION ALL\n  ".join(
+        f"SELECT id, type, login_dept, measure, '{p}' AS period, {p} AS value FROM mapped"
+        for p in catalog.PERIODS
+    )
+    mapping = ", ".join(f"('{k}', '{m}')" for k, m in catalog.METRIC_MEASURES.items())
+    inputs = ",\n    ".join(
+        f"max(CASE WHEN measure = '{m}' THEN value END)"
+        + (" / 60.0" if m in catalog.MINUTE_MEASURES else "")
+        + f" AS {m}"
+        for m in catalog.INPUT_MEASURES
+    )
+    received = ["msg_mar", "msg_pcm", "msg_res"]
+    derived = {
+        "obs_weeks": "obs_days / 7.0",
+        "sch_hrs": "sch_days * sch_hpd",
+        "sys_days_wbh": "sys_days - sys_days_wah",
+        "sys_aft_hrs": _sum(list(catalog.AFTER_HOURS_PARTS)),
+        "msg_all": _sum(received + ["msg_rxa"]),
+        "msg_all_inc": _sum([f"{m}_inc" for m in received]),
+        "msg_all_dtc": f"({_sum(['msg_mar_dtc', 'msg_pcm_dtc', 'msg_res_dtc', 'msg_rxa_dtc'])}) / 4.0",
+        "mpa_all": _sum(["mpa_cr", "mpa_nl", "mpa_od", "mpa_ib"]),
+        "mpd_all": _sum(["mpd_cr", "mpd_ib", "mpd_ot"]),
+    }
+    for m in received:
+        derived[f"{m}_crt"] = f"1 - {m}_inc / NULLIF({m}, 0)"
+    derived["msg_all_crt"] = f"1 - ({_sum([f'{m}_inc' for m in received])}) / NULLIF({_sum(received)}, 0)"
+    for m in catalog.PER_SCHEDULED_HOUR:
+        derived[f"psh_{m}"] = f"({derived.get(m, m)}) / NULLIF(({derived['sch_hrs']}), 0)"
+    select = ",\n    ".join(f"({derived[m]}) AS {m}" if m in derived else m for m in catalog.PANEL_MEASURES)
+    return f"""
+WITH raw AS (
+  SELECT 0 AS sheet_ord, * FROM usage_messages
+  UNION ALL
+  SELECT 1 AS sheet_ord, * FROM usage_time
+),
+keyed AS (
+  SELECT *,
+    CAST(de_id AS VARCHAR) AS id,
+    CASE grouper
+      WHEN 'PHYSICIAN + PSYCHIATRIST' THEN 'Attending Physician'
+      WHEN 'NURSE PRACTITIONER' THEN 'Nurse Practitioner'
+      WHEN 'RESIDENT + FELLOW' THEN 'Resident/Fellow'
+      ELSE grouper END AS type,
+    trim(regexp_replace(lower(regexp_replace(metric, 'Recieved', 'Received')), '[^a-z0-9]+', '_', 'g'), '_')
+      AS metric_key
+  FROM raw
+),
+firsts AS (
+  SELECT * FROM keyed
+  QUALIFY row_number() OVER (
+    PARTITION BY id, type, login_dept, metric_key ORDER BY sheet_ord, row_no) = 1
+),
+mapped AS (
+  SELECT f.*, m.measure
+  FROM firsts f JOIN (VALUES {mapping}) AS m(metric_key, measure) USING (metric_key)
+),
+cells AS (
+  SELECT id, type, login_dept, measure, period,
+    CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+  FROM (
+  {periods}
+  )
+),
+wide AS (
+  SELECT id, type, login_dept,
+    make_date(2000 + CAST(substr(period, 2, 2) AS INTEGER), CAST(substr(period, 5, 2) AS INTEGER), 1) AS month,
+    {inputs}
+  FROM cells
+  GROUP BY id, type, login_dept, period
+)
+SELECT id, type,
+  CASE WHEN type = 'Resident/Fellow' THEN 'Trainee' WHEN type IS NULL THEN NULL ELSE 'Staff' END AS "group",
+  login_dept, month,
+  {select}
+FROM wide
+WHERE sch_days IS NOT NULL
+"""
+
+
+# The provider-by-month panel, built from the two sheets.
+CLEAN_PANEL_SQL = _panel_sql()
+
+# Per month: providers and the highest period length, days and hours.
+MONTHLY_CALENDAR_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL})
+SELECT month, count(DISTINCT id) AS prv_n, max(obs_days) AS obs_days,
+  max(sch_days) AS bsn_days, max(sch_hrs) AS bsn_hrs
+FROM panel GROUP BY month
+"""
+
+# Per provider: scheduled hours over the business hours of its months.
+PROVIDER_EFFORT_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL}),
+cal AS (SELECT month, max(sch_hrs) AS bsn_hrs FROM panel GROUP BY month),
+t AS (
+  SELECT id, coalesce(sum(p.sch_hrs), 0) AS sch_hrs_total, coalesce(sum(c.bsn_hrs), 0) AS bsn_hrs_total
+  FROM panel p JOIN cal c USING (month) GROUP BY id
+)
+SELECT id, sch_hrs_total, bsn_hrs_total, sch_hrs_total / NULLIF(bsn_hrs_total, 0) AS fte FROM t
+"""
+
+# Per provider: rows, rows without in-basket hours, and the strict total.
+STRICT_PROVIDER_TOTAL_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL})
+SELECT id, count(*) AS panel_rows, count(*) - count(sys_ib_hrs) AS null_rows,
+  CASE WHEN count(sys_ib_hrs) = count(*) THEN sum(sys_ib_hrs) END AS total_sys_ib_hrs
+FROM panel GROUP BY id
+"""
+
+# Gini coefficient of complete yearly in-basket totals.
+INBASKET_GINI_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL}),
+t AS (
+  SELECT id, CASE WHEN count(sys_ib_hrs) = count(*) THEN sum(sys_ib_hrs) END AS x
+  FROM panel GROUP BY id
+),
+r AS (SELECT x, row_number() OVER (ORDER BY x, id) AS i FROM t WHERE x IS NOT NULL)
+SELECT count(*) AS n, sum(x) AS total,
+  CASE WHEN count(*) > 0 AND sum(x) <> 0
+    THEN (2.0 * sum(i * x) / sum(x) - (count(*) + 1)) / count(*) END AS gini
+FROM r
+"""
+
+# Per month: totals of work and messages with providers and business days.
+MONTHLY_TOTALS_BY_ROLE_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL})
+SELECT type, month, count(DISTINCT id) AS providers,
+  coalesce(sum(sch_hrs), 0) AS sch_hrs, coalesce(sum(apt_n), 0) AS apt_n,
+  coalesce(sum(sys_hrs), 0) AS sys_hrs, coalesce(sum(sys_aft_hrs), 0) AS sys_aft_hrs,
+  coalesce(sum(sys_ib_hrs), 0) AS sys_ib_hrs, coalesce(sum(msg_all), 0) AS msg_all,
+  coalesce(sum(msg_all_inc), 0) AS msg_all_inc
+FROM panel GROUP BY type, month
+"""

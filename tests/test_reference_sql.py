@@ -1,0 +1,34 @@
+"""Jobs compared with their plain SQL statement on the same tables."""
+
+import os
+
+import pytest
+
+from helpers import run_sql, same_frames
+from panelstats.plans import jobs
+from panelstats.plans import reference_sql as R
+
+CASES = [
+    ("clean_panel", R.CLEAN_PANEL_SQL, ["id", "type", "login_dept", "month"]),
+    ("monthly_calendar", R.MONTHLY_CALENDAR_SQL, ["month"]),
+    ("provider_effort", R.PROVIDER_EFFORT_SQL, ["id"]),
+    ("strict_provider_total", R.STRICT_PROVIDER_TOTAL_SQL, ["id"]),
+    ("inbasket_gini", R.INBASKET_GINI_SQL, []),
+    ("monthly_totals_by_role", R.MONTHLY_TOTALS_BY_ROLE_SQL, ["type", "month"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,keys", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, data_root, folder, name, sql, keys):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+    got = getattr(jobs, name)(spark, data_dir).toPandas()
+    want = run_sql(data_dir, sql)
+    assert list(got.columns) == list(want.columns)
+    if not keys:
+        got["_k"] = 0
+        want["_k"] = 0
+        keys = ["_k"]
+    assert same_frames(got, want, keys, rel=1e-9) == []
