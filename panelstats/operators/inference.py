@@ -166,17 +166,25 @@ def correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     kept = rows.select(*[F.col(m).cast("double").alias(m) for m in measures]).dropna()
     kept = kept.where(~F.greatest(*[F.isnan(m) for m in measures]))
-    n = kept.count()
+    # One pass for the row count and each column's range: a constant
+    # column has no correlation, not even with itself.
+    ranges = kept.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[(F.max(m) > F.min(m)).alias(f"_v{i}") for i, m in enumerate(measures)],
+    ).first()
+    n = int(ranges["_n"])
+    varies = [bool(ranges[f"_v{i}"]) for i in range(len(measures))]
     values: list[tuple[str, str, float | None, int]] = []
-    if n >= 2:
+    if n >= 2 and any(varies):
         vec = VectorAssembler(inputCols=measures, outputCol="_v").transform(kept).select("_v")
         matrix = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
-        for i, a in enumerate(measures):
-            for j, b in enumerate(measures):
-                r = float(matrix[i, j])
-                values.append((a, b, None if r != r else max(-1.0, min(1.0, r)), n))
-    else:
-        values = [(a, b, None, n) for a in measures for b in measures]
+    for i, a in enumerate(measures):
+        for j, b in enumerate(measures):
+            r = None
+            if n >= 2 and varies[i] and varies[j]:
+                x = float(matrix[i, j])
+                r = None if x != x else max(-1.0, min(1.0, x))
+            values.append((a, b, r, n))
     return spark.createDataFrame(values, "var1 string, var2 string, r double, n bigint")
 
 
