@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelstats import catalog
 from panelstats.functions.labels import cohort
 from panelstats.operators import approx, coverage, departments, effort, enrich, inequality, inference, monthly
-from panelstats.operators import providers, quality, summary
+from panelstats.operators import providers, quality, report, summary
 from panelstats.operators import panel as panel_ops
 from panelstats.sources import extract as ex
 from panelstats.sources import storage
@@ -445,3 +445,22 @@ def streaming_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("distinct_row_no"),
         F.sum("unknown_metric_rows").cast("long").alias("unknown_metric_rows"),
     )
+
+
+# The formatted report table.
+
+
+def summary_table(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
+    """The formatted descriptive table: role mix, headcount and the 33
+    measure rows as text, also written as a CSV file below `csv_folder`
+    (default: a new folder in this run's shared storage)."""
+    panel = _panel(spark, data_dir)
+    full = enrich.full_panel(panel)
+    table = report.summary_table(
+        summary.provider_mix(panel),
+        summary.headcount_stats(full),
+        summary.summary_statistics(full, enrich.monthly_calendar(panel)),
+    )
+    folder = csv_folder or f"{storage.run_folder(spark, 'summary_table')}/csv"
+    report.write_csv(table, folder)
+    return spark.read.option("header", True).csv(folder).select(*report.HEADER)
