@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_SLICES = 64
+# Slices default to the session's shuffle partition count, so the ordering
+# is as wide as the rest of the job.
+DEFAULT_SLICES: int | None = None
 
 # Ship this module's task code by value, so executors need only pandas.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,7 +68,7 @@ def positions(
     order: Sequence[Column | str],
     group: Sequence[str] = (),
     value: str | None = None,
-    slices: int = DEFAULT_SLICES,
+    slices: int | None = DEFAULT_SLICES,
 ) -> DataFrame:
     """Adds `pos` (1-based position within its group in `order`), `group_n`
     (rows in the group) and, with `value`, `cum` (running sum of `value`
@@ -75,6 +77,8 @@ def positions(
     `order` should end in a unique key so positions are deterministic.
     """
     group = list(group)
+    if slices is None:
+        slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [_as_col(c) for c in order]
     gk = F.to_json(F.struct(*[F.col(g) for g in group])) if group else F.lit("")
     base = df.withColumn("_gk", gk)
@@ -123,7 +127,7 @@ def exact_quantiles(
     probs: Sequence[float],
     group: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    slices: int = DEFAULT_SLICES,
+    slices: int | None = DEFAULT_SLICES,
     tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Quantiles of non-null `value` per group by linear interpolation
