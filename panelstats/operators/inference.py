@@ -11,9 +11,11 @@ equi-join on a constant key with a broadcast of the single row.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +23,14 @@ from pyspark.sql import types as T
 from panelstats.functions.arith import div
 from panelstats.functions.distributions import normal_two_sided_p, t_quantile, t_two_sided_p
 from panelstats.operators.joins import attach_row
+from panelstats.functions import distributions
 from panelstats.operators.ordering import positions
 
+# Ship the task code of this module and of the distribution functions by
+# value, so executors need only pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(distributions)
+
 
 def _null_nan(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
