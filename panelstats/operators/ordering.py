@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelstats.sources import storage
+
 # Slices default to the session's shuffle partition count, so the ordering
 # is as wide as the rest of the job.
 DEFAULT_SLICES: int | None = None
@@ -96,6 +98,9 @@ def positions(
     numbered = ranged.mapInPandas(
         lambda it: _number_slices(it, has_value), T.StructType(out_fields)
     )
+    # Stored once: the slice sums and the rows must come from the same
+    # numbering, and the Python pass should run only once.
+    numbered = storage.materialize(numbered, "positions")
     slice_aggs = [F.count(F.lit(1)).alias("_sn")]
     if has_value:
         slice_aggs.append(F.sum(F.coalesce(F.col("_v"), F.lit(0.0))).alias("_ss"))
@@ -131,27 +136,40 @@ def exact_quantiles(
     tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Quantiles of non-null `value` per group by linear interpolation
-    between order statistics (position 1 + p(n-1)), computed exactly from
-    range-partitioned positions. One row per group with `n` and one column
-    per probability. Groups without values are absent."""
+    between order statistics (position 1 + p(n-1)), exact. One row per
+    group with `n` and one column per probability; groups without values
+    are absent.
+
+    Rows are first counted per distinct (group, value), with map-side
+    partial counts, so repeated values (and a hot value) shrink to one row
+    before anything is ordered; the distinct values are then ordered with
+    exact running counts, and each order statistic is the value whose
+    count range covers its position. `tiebreak` is accepted for callers
+    that order rows, but equal values need no tie order here.
+    """
+    del tiebreak
     group = list(group)
     names = list(names) if names is not None else [f"q{int(round(p * 100))}" for p in probs]
-    vals = df.where(F.col(value).isNotNull())
-    ranked = positions(vals, [F.col(value), *tiebreak], group, None, slices)
-    # Each quantile needs the two order statistics around 1 + p(n-1).
+    vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
+    counted = vals.groupBy(*group, value).agg(F.count(F.lit(1)).cast("double").alias("_c"))
+    ranked = positions(counted, [F.col(value)], group, "_c", slices)
+    # This value holds the order statistics first..last of its group.
+    first = F.col("cum") - F.col("_c") + 1
+    last = F.col("cum")
+    n = F.col("group_total")
     wanted = []
     for p in probs:
-        h = F.lit(1.0) + F.lit(float(p)) * (F.col("group_n") - 1)
+        h = F.lit(1.0) + F.lit(float(p)) * (n - 1)
         wanted.append((F.floor(h), F.ceil(h), h))
     keep = None
     for lo, hi, _ in wanted:
-        cond = (F.col("pos") == lo) | (F.col("pos") == hi)
+        cond = ((first <= lo) & (lo <= last)) | ((first <= hi) & (hi <= last))
         keep = cond if keep is None else keep | cond
     picked = ranked.where(keep)
-    aggs = [F.first("group_n").alias("n")]
+    aggs = [F.first(n).cast("long").alias("n")]
     for (lo, hi, h), name in zip(wanted, names):
-        v_lo = F.max(F.when(F.col("pos") == lo, F.col(value)))
-        v_hi = F.max(F.when(F.col("pos") == hi, F.col(value)))
+        v_lo = F.max(F.when((first <= lo) & (lo <= last), F.col(value)))
+        v_hi = F.max(F.when((first <= hi) & (hi <= last), F.col(value)))
         frac = F.first(h - F.floor(h))
         aggs.append((v_lo + (v_hi - v_lo) * frac).alias(name))
     if group:

@@ -36,6 +36,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/panelstats_runs/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` once to a new folder of this run and read it back: every
+    later use sees the same rows, computed once, and lineage is cut."""
+    path = f"{run_folder(df.sparkSession, job)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` in the shared checkpoint folder and read it back."""
     checkpoint_root(df.sparkSession)
