@@ -149,3 +149,82 @@ SELECT type, month, count(DISTINCT id) AS providers,
   coalesce(sum(msg_all_inc), 0) AS msg_all_inc
 FROM panel GROUP BY type, month
 """
+
+# The panel with its month's headcount and business days and the
+# provider's full-time-equivalent share.
+FULL_PANEL_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL}),
+cal AS (
+  SELECT month, count(DISTINCT id) AS prv_n, max(sch_days) AS bsn_days, max(sch_hrs) AS bsn_hrs
+  FROM panel GROUP BY month
+),
+eff AS (
+  SELECT id, sum(p.sch_hrs) / NULLIF(sum(c.bsn_hrs), 0) AS fte
+  FROM panel p JOIN cal c USING (month) GROUP BY id
+)
+SELECT p.*, c.prv_n, c.bsn_days, e.fte
+FROM panel p JOIN cal c USING (month) JOIN eff e USING (id)
+"""
+
+
+def _describe_sql(source: str, measure: str) -> str:
+    return f"""
+  SELECT '{measure}' AS metric, coalesce(sum({measure}), 0) AS sum,
+    min({measure}) AS min, max({measure}) AS max, avg({measure}) AS mean,
+    stddev_samp({measure}) AS sd, quantile_cont({measure}, 0.5) AS median,
+    quantile_cont({measure}, 0.75) - quantile_cont({measure}, 0.25) AS iqr
+  FROM {source}"""
+
+
+def _summary_sql() -> str:
+    parts, meta = [], []
+    ord_ = 0
+    for i, (block, measures, base, has_sum) in enumerate(catalog.SUMMARY_BLOCKS):
+        source = "cal" if i == 0 else "full_rows"
+        for m in measures:
+            ord_ += 1
+            parts.append(_describe_sql(source, m))
+            base_text = f"'{base}'" if base else "NULL"
+            meta.append(f"({ord_}, '{block}', '{m}', {base_text}, {str(has_sum).upper()})")
+    stats = "\n  UNION ALL".join(parts)
+    return f"""
+WITH full_rows AS ({FULL_PANEL_SQL}),
+cal AS (
+  SELECT month, max(sch_days) AS bsn_days, max(obs_days) AS obs_days FROM full_rows GROUP BY month
+),
+stats AS ({stats}
+),
+meta AS (SELECT * FROM (VALUES {", ".join(meta)}) AS m(ord, block, metric, base, has_sum)),
+joined AS (SELECT * FROM stats JOIN meta USING (metric))
+SELECT j.ord, j.block, j.metric,
+  CASE WHEN j.has_sum THEN j.sum END AS sum,
+  CASE WHEN j.has_sum AND j.base IS NOT NULL
+    THEN 100.0 * j.sum / NULLIF((SELECT b.sum FROM joined b WHERE b.metric = j.base), 0) END AS pct,
+  j.min, j.max, j.mean, j.sd, j.median, j.iqr,
+  100.0 * j.sd / NULLIF(j.mean, 0) AS cv
+FROM joined j
+"""
+
+
+# The descriptive summary table: 33 measures in nine blocks.
+SUMMARY_STATISTICS_SQL = _summary_sql()
+
+# Headcount statistics over full-panel rows (each month once per provider).
+HEADCOUNT_STATS_SQL = f"""
+WITH full_rows AS ({FULL_PANEL_SQL})
+SELECT count(prv_n) AS n, CAST(min(prv_n) AS DOUBLE) AS min, CAST(max(prv_n) AS DOUBLE) AS max,
+  avg(prv_n) AS mean, stddev_samp(prv_n) AS sd, quantile_cont(prv_n, 0.5) AS median,
+  quantile_cont(prv_n, 0.75) - quantile_cont(prv_n, 0.25) AS iqr,
+  100.0 * stddev_samp(prv_n) / NULLIF(avg(prv_n), 0) AS cv
+FROM full_rows
+"""
+
+# Providers per role and their percent of all providers, with an All row.
+PROVIDER_MIX_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL}),
+total AS (SELECT count(DISTINCT id) AS n FROM panel)
+SELECT type AS metric, count(DISTINCT id) AS n, 100.0 * count(DISTINCT id) / (SELECT n FROM total) AS pct
+FROM panel GROUP BY type
+UNION ALL
+SELECT 'All', n, 100.0 FROM total
+"""

@@ -15,6 +15,10 @@ CASES = [
     ("strict_provider_total", R.STRICT_PROVIDER_TOTAL_SQL, ["id"]),
     ("inbasket_gini", R.INBASKET_GINI_SQL, []),
     ("monthly_totals_by_role", R.MONTHLY_TOTALS_BY_ROLE_SQL, ["type", "month"]),
+    ("full_panel", R.FULL_PANEL_SQL, ["id", "type", "login_dept", "month"]),
+    ("summary_statistics", R.SUMMARY_STATISTICS_SQL, ["metric"]),
+    ("headcount_stats", R.HEADCOUNT_STATS_SQL, []),
+    ("provider_mix", R.PROVIDER_MIX_SQL, ["metric"]),
 ]
 
 
