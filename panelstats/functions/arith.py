@@ -37,3 +37,14 @@ def round_half_even(c: Column | str, digits: int) -> Column:
     (6.25 -> 6.2); the inner rounding removes binary noise first."""
     scale = 10.0 ** digits
     return F.rint(F.round(col(c) * scale, 6)) / scale
+
+
+# Decimal places kept in sort keys.
+ORDER_KEY_DIGITS = 10
+
+
+def order_key(c: Column | str) -> Column:
+    """Sort key for a computed total or rate: rounded to ORDER_KEY_DIGITS
+    places, so values that are equal up to summation-order noise tie and
+    the stated tie-break (such as the id) decides between them."""
+    return F.round(col(c), ORDER_KEY_DIGITS)

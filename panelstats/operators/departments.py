@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelstats.functions.arith import div, total
+from panelstats.functions.arith import div, order_key, total
+from panelstats.operators.joins import join_on_keys
 from panelstats.operators.ordering import exact_quantiles
 from panelstats.operators.providers import weekly_rate
 
@@ -51,9 +52,9 @@ def department_summary(panel: DataFrame, departments: DataFrame) -> DataFrame:
     medians = exact_quantiles(
         panel, "psh_sys_ib_hrs", [0.5], group=["login_dept"], names=["median_psh_ib"]
     ).drop("n")
-    out = (
-        sums.join(_departments(departments), "login_dept", "left")
-        .join(medians, "login_dept", "left")
+    out = join_on_keys(
+        join_on_keys(sums, _departments(departments), ["login_dept"], "left"),
+        medians, ["login_dept"], "left",
     )
     return out.select(
         "login_dept", "dept_name", "site", "specialty", "providers", "panel_rows",
@@ -74,7 +75,7 @@ def department_top_providers(panel: DataFrame, top: int = 10) -> DataFrame:
     rated = per_id.withColumn("rate", weekly_rate("total_sys_ib_hrs", "total_sch_days")).where(
         F.col("rate").isNotNull()
     )
-    order = Window.partitionBy("login_dept").orderBy(F.col("rate").desc(), F.col("id"))
+    order = Window.partitionBy("login_dept").orderBy(order_key("rate").desc(), F.col("id"))
     ranked = rated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select(
         "login_dept", F.col("rank").cast("int").alias("rank"), "id", "rate",

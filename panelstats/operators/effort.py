@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelstats.functions.arith import order_key
 from panelstats.operators.ordering import exact_quantiles, positions
 
 
@@ -29,7 +30,7 @@ def effort_quartile(effort: DataFrame, buckets: int = 4) -> DataFrame:
     """Each id with a known fte and its fte bucket 1..`buckets`, numbered
     by fte ascending, ties by id."""
     known = effort.where(F.col("fte").isNotNull()).select("id", "fte")
-    ranked = positions(known, [F.col("fte"), F.col("id")])
+    ranked = positions(known, [order_key("fte"), F.col("id")])
     return ranked.select(
         "id", "fte",
         equal_buckets(F.col("pos"), F.col("group_n"), buckets).alias(f"fte_{buckets}tile"),

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelstats.functions.arith import div
-from panelstats.operators.joins import attach_row
+from panelstats.functions.arith import div, order_key
+from panelstats.operators.joins import attach_row, join_on_keys
 from panelstats.operators.ordering import gini_from_positions, positions
 from panelstats.operators.providers import strict_provider_total
 
@@ -24,7 +24,7 @@ def gini(totals: DataFrame, value: str, group: Sequence[str] = (), key: str = "i
     """n, total and Gini coefficient (2*sum(i*x_i)/sum(x) - (n+1))/n of the
     non-null `value`s per group, with no small-sample correction."""
     vals = totals.where(F.col(value).isNotNull())
-    ranked = positions(vals, [F.col(value), F.col(key)], group)
+    ranked = positions(vals, [order_key(value), F.col(key)], group)
     return gini_from_positions(ranked, value, group)
 
 
@@ -33,7 +33,7 @@ def lorenz_curve(totals: DataFrame, value: str, group: Sequence[str] = (), key:
     with i, cum_prov_pct = i/n and cum_hours_pct = running share of the sum
     (null when the sum is 0)."""
     vals = totals.where(F.col(value).isNotNull())
-    ranked = positions(vals, [F.col(value), F.col(key)], group, value=value)
+    ranked = positions(vals, [order_key(value), F.col(key)], group, value=value)
     return ranked.withColumns(
         {
             "i": F.col("pos").cast("long"),
@@ -72,7 +72,7 @@ def lorenz_by_value(full: DataFrame, value: str = "sys_ib_hrs") -> DataFrame:
     value (null is one group) has s = the sum of its rows (0 for null);
     groups are ordered by s, then value with null last."""
     groups = full.groupBy(value).agg(F.coalesce(F.sum(value), F.lit(0.0)).alias("s"))
-    ranked = positions(groups, [F.col("s"), F.col(value).asc_nulls_last()], value="s")
+    ranked = positions(groups, [order_key("s"), F.col(value).asc_nulls_last()], value="s")
     return ranked.select(
         value,
         "s",
@@ -97,7 +97,7 @@ def department_gini(panel: DataFrame, departments: DataFrame) -> DataFrame:
     depts = totals.select("login_dept").distinct()
     g = gini(totals, "total", ["login_dept"])
     names = departments.select(F.col("dept_id").alias("login_dept"), F.rtrim("dept_name").alias("dept_name"))
-    out = depts.join(g, "login_dept", "left").join(names, "login_dept", "left")
+    out = join_on_keys(join_on_keys(depts, g, ["login_dept"], "left"), names, ["login_dept"], "left")
     return out.select(
         "login_dept",
         "dept_name",

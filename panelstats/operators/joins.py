@@ -16,3 +16,18 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
         .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key)
         .drop(key)
     )
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on `keys` treating null as a key value (a null department or
+    role is a group of its own); the result keeps one copy of each key."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    joined = left.join(renamed, cond, how)
+    if how in ("right", "right_outer", "full", "full_outer", "outer"):
+        joined = joined.select(
+            *[F.coalesce(left[k], renamed[f"_r_{k}"]).alias(k) for k in keys],
+            *[c for c in joined.columns if c not in keys and not c.startswith("_r_")],
+        )
+        return joined
+    return joined.drop(*[f"_r_{k}" for k in keys])

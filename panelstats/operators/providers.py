@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelstats import catalog
-from panelstats.functions.arith import div, strict_total, total
+from panelstats.functions.arith import div, order_key, strict_total, total
 from panelstats.operators.joins import attach_row
 from panelstats.operators.ordering import exact_quantiles, positions
 
@@ -72,7 +72,7 @@ def provider_ranking(panel: DataFrame) -> DataFrame:
     """Every provider ranked 1..n by ascending in-basket hours per scheduled
     week, nulls last, ties by id as text."""
     rated = weekly_rates(panel)
-    ranked = positions(rated, [F.col("sys_ib_hrs_per_sch_week").asc_nulls_last(), F.col("id")])
+    ranked = positions(rated, [order_key("sys_ib_hrs_per_sch_week").asc_nulls_last(), F.col("id")])
     return ranked.select(
         "id", "type", "total_sys_ib_hrs", "total_sch_days", "sys_ib_hrs_per_sch_week",
         F.col("pos").cast("long").alias("rank"),

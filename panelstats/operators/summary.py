@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelstats import catalog
 from panelstats.functions.arith import div
-from panelstats.operators.joins import attach_row
+from panelstats.operators.joins import attach_row, join_on_keys
 from panelstats.operators.ordering import exact_quantiles
 
 STAT_COLUMNS: tuple[str, ...] = ("n", "sum", "min", "max", "mean", "sd", "median", "iqr", "cv")
@@ -52,7 +52,7 @@ def describe(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) ->
         tiebreak=[F.col("_rk")],
     ).drop("n")
     keys = [*by, "metric"]
-    joined = moments.join(quart, keys, "left")
+    joined = join_on_keys(moments, quart, list(keys), "left")
     sd = F.when(F.col("n") >= 2, F.col("sd"))
     return joined.select(
         *keys,

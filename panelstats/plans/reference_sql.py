@@ -132,7 +132,7 @@ t AS (
   SELECT id, CASE WHEN count(sys_ib_hrs) = count(*) THEN sum(sys_ib_hrs) END AS x
   FROM panel GROUP BY id
 ),
-r AS (SELECT x, row_number() OVER (ORDER BY x, id) AS i FROM t WHERE x IS NOT NULL)
+r AS (SELECT x, row_number() OVER (ORDER BY round(x, 10), id) AS i FROM t WHERE x IS NOT NULL)
 SELECT count(*) AS n, sum(x) AS total,
   CASE WHEN count(*) > 0 AND sum(x) <> 0
     THEN (2.0 * sum(i * x) / sum(x) - (count(*) + 1)) / count(*) END AS gini
@@ -228,3 +228,91 @@ FROM panel GROUP BY type
 UNION ALL
 SELECT 'All', n, 100.0 FROM total
 """
+
+
+def _first_seen_sql() -> str:
+    keys = ", ".join(f"'{k}'" for k in catalog.METRIC_MEASURES)
+    return f"""
+  SELECT CAST(de_id AS VARCHAR) AS id,
+    CASE grouper
+      WHEN 'PHYSICIAN + PSYCHIATRIST' THEN 'Attending Physician'
+      WHEN 'NURSE PRACTITIONER' THEN 'Nurse Practitioner'
+      WHEN 'RESIDENT + FELLOW' THEN 'Resident/Fellow'
+      ELSE grouper END AS type,
+    login_dept, min(sheet_ord * 1099511627776 + row_no) AS first_seen
+  FROM (SELECT 0 AS sheet_ord, * FROM usage_messages UNION ALL SELECT 1 AS sheet_ord, * FROM usage_time)
+  WHERE trim(regexp_replace(lower(regexp_replace(metric, 'Recieved', 'Received')), '[^a-z0-9]+', '_', 'g'), '_')
+    IN ({keys})
+  GROUP BY ALL"""
+
+
+# Providers ranked by in-basket hours per scheduled five-day week.
+PROVIDER_RANKING_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL}),
+seen AS ({_first_seen_sql()}),
+roles AS (
+  SELECT DISTINCT p.id, p.type, p.login_dept, s.first_seen
+  FROM panel p JOIN seen s ON p.id = s.id AND p.type IS NOT DISTINCT FROM s.type AND p.login_dept IS NOT DISTINCT FROM s.login_dept
+),
+first_role AS (SELECT id, arg_min(type, first_seen) AS type FROM roles GROUP BY id),
+t AS (
+  SELECT id, coalesce(sum(sys_ib_hrs), 0) AS total_sys_ib_hrs, coalesce(sum(sch_days), 0) AS total_sch_days
+  FROM panel GROUP BY id
+),
+r AS (SELECT t.*, f.type, 5 * total_sys_ib_hrs / NULLIF(total_sch_days, 0) AS rate FROM t JOIN first_role f USING (id))
+SELECT id, type, total_sys_ib_hrs, total_sch_days, rate AS sys_ib_hrs_per_sch_week,
+  row_number() OVER (ORDER BY round(rate, 10) ASC NULLS LAST, id) AS rank
+FROM r
+"""
+
+# Lorenz points over full-panel rows grouped by their in-basket value.
+LORENZ_BY_VALUE_SQL = f"""
+WITH full_rows AS ({FULL_PANEL_SQL}),
+g AS (SELECT sys_ib_hrs, coalesce(sum(sys_ib_hrs), 0) AS s FROM full_rows GROUP BY sys_ib_hrs),
+r AS (
+  SELECT *, row_number() OVER w AS i, count(*) OVER () AS n,
+    sum(s) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cs, sum(s) OVER () AS tot
+  FROM g WINDOW w AS (ORDER BY round(s, 10), sys_ib_hrs NULLS LAST)
+)
+SELECT sys_ib_hrs, s, i, i / n AS cum_prov_pct, cs / NULLIF(tot, 0) AS cum_hours_pct FROM r
+"""
+
+# Lorenz curve and Gini of complete yearly in-basket totals per provider.
+INBASKET_INEQUALITY_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL}),
+t AS (
+  SELECT id, CASE WHEN count(sys_ib_hrs) = count(*) THEN sum(sys_ib_hrs) END AS x FROM panel GROUP BY id
+),
+r AS (
+  SELECT id, x, row_number() OVER w AS i, count(*) OVER () AS n,
+    sum(x) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cx, sum(x) OVER () AS tot
+  FROM t WHERE x IS NOT NULL WINDOW w AS (ORDER BY round(x, 10), id)
+),
+g AS (
+  SELECT CASE WHEN sum(x) <> 0 THEN (2.0 * sum(i * x) / sum(x) - (count(*) + 1)) / count(*) END AS gini FROM r
+)
+SELECT id, x AS total_sys_ib_hrs, i, i / n AS cum_prov_pct, cx / NULLIF(tot, 0) AS cum_hours_pct,
+  (SELECT gini FROM g) AS gini
+FROM r
+"""
+
+# Gini of yearly in-basket totals among each department's providers.
+DEPARTMENT_GINI_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL}),
+t AS (
+  SELECT login_dept, id, CASE WHEN count(sys_ib_hrs) = count(*) THEN sum(sys_ib_hrs) END AS x
+  FROM panel GROUP BY login_dept, id
+),
+r AS (
+  SELECT *, CASE WHEN x IS NOT NULL THEN
+    row_number() OVER (PARTITION BY login_dept, x IS NULL ORDER BY round(x, 10), id) END AS i
+  FROM t
+),
+g AS (
+  SELECT login_dept, count(x) AS n, sum(x) AS total,
+    CASE WHEN count(x) > 0 AND sum(x) <> 0 THEN (2.0 * sum(i * x) / sum(x) - (count(x) + 1)) / count(x) END AS gini
+  FROM r GROUP BY login_dept
+)
+SELECT g.login_dept, rtrim(d.dept_name) AS dept_name, g.n, g.total, g.gini
+FROM g LEFT JOIN login_departments d ON d.dept_id = g.login_dept
+"""

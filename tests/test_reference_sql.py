@@ -19,6 +19,10 @@ CASES = [
     ("summary_statistics", R.SUMMARY_STATISTICS_SQL, ["metric"]),
     ("headcount_stats", R.HEADCOUNT_STATS_SQL, []),
     ("provider_mix", R.PROVIDER_MIX_SQL, ["metric"]),
+    ("provider_ranking", R.PROVIDER_RANKING_SQL, ["id"]),
+    ("lorenz_by_value", R.LORENZ_BY_VALUE_SQL, ["sys_ib_hrs"]),
+    ("inbasket_inequality", R.INBASKET_INEQUALITY_SQL, ["id"]),
+    ("department_gini", R.DEPARTMENT_GINI_SQL, ["login_dept"]),
 ]
 
 
