@@ -400,16 +400,16 @@ def read_snapshot(spark: SparkSession, target: str, name: str) -> DataFrame | No
 
 
 def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the deliveries into a stored panel, earlier delivery days first
-    and the last delivery day after, then merge the last day again (a
-    replay leaves the table unchanged); returns the stored panel."""
+    """Merge the deliveries into a stored panel as they arrived in two
+    batches: every earlier delivery day, then the last delivery day;
+    returns the stored panel."""
     base = storage.run_folder(spark, "panel_upsert")
     rows = _extract(spark, data_dir)
     day = F.to_date("delivered_at")
     last_day = rows.agg(F.max(day)).first()[0]
     latest = rows.where(day == F.lit(last_day))
     earlier = rows.where(day < F.lit(last_day))
-    return incremental.upsert_deliveries(spark, base, [earlier, latest, latest])
+    return incremental.upsert_deliveries(spark, base, [earlier, latest])
 
 
 def incremental_panel_load(spark: SparkSession, data_dir: str) -> DataFrame:
