@@ -1,6 +1,6 @@
 """Workload by login department and site.
 
-The department table is a small reference table; it is joined without a
+The department table is a small lookup table; it is joined without a
 broadcast hint so Spark broadcasts it only when its measured size is under
 the automatic broadcast threshold, and falls back to a shuffle join
 otherwise. Per-department medians and top lists never gather a department

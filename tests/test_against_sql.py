@@ -6,7 +6,7 @@ import pytest
 
 from helpers import run_sql, same_frames
 from panelstats.plans import jobs
-from panelstats.plans import reference_sql as R
+from panelstats.plans import sql_statements as R
 
 CASES = [
     ("clean_panel", R.CLEAN_PANEL_SQL, ["id", "type", "login_dept", "month"]),

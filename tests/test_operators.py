@@ -18,6 +18,7 @@ def rows(spark, schema, data):
 
 
 def test_metric_key_cleaning(spark):
+    # Made-up labels carrying the spelling and spacing faults of deliveries.
     labels = [
         "Count of Result Messages Recieved",
         "Count of Result Messages Received ",
