@@ -316,3 +316,53 @@ g AS (
 SELECT g.login_dept, rtrim(d.dept_name) AS dept_name, g.n, g.total, g.gini
 FROM g LEFT JOIN login_departments d ON d.dept_id = g.login_dept
 """
+
+# Pooled completion rates per role and month.
+COMPLETION_RATES_BY_ROLE_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL})
+SELECT type, month,
+  1 - sum(CASE WHEN msg_mar IS NOT NULL AND msg_mar_inc IS NOT NULL THEN msg_mar_inc END)
+    / NULLIF(sum(CASE WHEN msg_mar IS NOT NULL AND msg_mar_inc IS NOT NULL THEN msg_mar END), 0) AS mar_crt,
+  1 - sum(CASE WHEN msg_pcm IS NOT NULL AND msg_pcm_inc IS NOT NULL THEN msg_pcm_inc END)
+    / NULLIF(sum(CASE WHEN msg_pcm IS NOT NULL AND msg_pcm_inc IS NOT NULL THEN msg_pcm END), 0) AS pcm_crt,
+  1 - sum(CASE WHEN msg_res IS NOT NULL AND msg_res_inc IS NOT NULL THEN msg_res_inc END)
+    / NULLIF(sum(CASE WHEN msg_res IS NOT NULL AND msg_res_inc IS NOT NULL THEN msg_res END), 0) AS res_crt,
+  1 - sum(CASE WHEN msg_mar IS NOT NULL AND msg_pcm IS NOT NULL AND msg_res IS NOT NULL AND msg_all_inc IS NOT NULL
+        THEN msg_all_inc END)
+    / NULLIF(sum(CASE WHEN msg_mar IS NOT NULL AND msg_pcm IS NOT NULL AND msg_res IS NOT NULL AND msg_all_inc IS NOT NULL
+        THEN msg_mar + msg_pcm + msg_res END), 0) AS all_crt
+FROM panel GROUP BY type, month
+"""
+
+# The ten providers with the highest weekly in-basket hours per department.
+DEPARTMENT_TOP_PROVIDERS_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL}),
+t AS (
+  SELECT login_dept, id, coalesce(sum(sys_ib_hrs), 0) AS total_sys_ib_hrs, coalesce(sum(sch_days), 0) AS total_sch_days
+  FROM panel GROUP BY login_dept, id
+),
+r AS (
+  SELECT *, 5 * total_sys_ib_hrs / NULLIF(total_sch_days, 0) AS rate FROM t
+),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY login_dept ORDER BY round(rate, 10) DESC, id) AS rank
+  FROM r WHERE rate IS NOT NULL
+)
+SELECT login_dept, CAST(rank AS INTEGER) AS rank, id, rate, total_sys_ib_hrs, total_sch_days
+FROM k WHERE rank <= 10
+"""
+
+# Hours and messages by site and role, with site and overall totals.
+SITE_ROLE_ROLLUP_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL}),
+rows AS (
+  SELECT p.*, coalesce(d.site, 'Unknown') AS site
+  FROM panel p LEFT JOIN login_departments d ON d.dept_id = p.login_dept
+)
+SELECT CASE WHEN grouping(site) = 1 THEN 'All' ELSE site END AS site,
+  CASE WHEN grouping(type) = 1 THEN 'All' ELSE type END AS type,
+  count(DISTINCT id) AS providers,
+  coalesce(sum(sys_hrs), 0) AS sys_hrs, coalesce(sum(sys_aft_hrs), 0) AS sys_aft_hrs,
+  coalesce(sum(sys_ib_hrs), 0) AS sys_ib_hrs, coalesce(sum(msg_all), 0) AS msg_all
+FROM rows GROUP BY ROLLUP (site, type)
+"""

@@ -23,6 +23,9 @@ CASES = [
     ("lorenz_by_value", R.LORENZ_BY_VALUE_SQL, ["sys_ib_hrs"]),
     ("inbasket_inequality", R.INBASKET_INEQUALITY_SQL, ["id"]),
     ("department_gini", R.DEPARTMENT_GINI_SQL, ["login_dept"]),
+    ("completion_rates_by_role", R.COMPLETION_RATES_BY_ROLE_SQL, ["type", "month"]),
+    ("department_top_providers", R.DEPARTMENT_TOP_PROVIDERS_SQL, ["login_dept", "rank"]),
+    ("site_role_rollup", R.SITE_ROLE_ROLLUP_SQL, ["site", "type"]),
 ]
 
 
