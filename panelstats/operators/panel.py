@@ -6,6 +6,14 @@ row (`min_by` over a delivery-order key), so duplicate resolution and the
 metric pivot share a single shuffle with map-side partial aggregation.
 The twelve periods are then generated in place, inactive months dropped
 and the derived measures computed in one projection.
+
+The extract is hash-partitioned on (id, login_dept) straight after the
+scan. That exchange already satisfies the grouping, so the aggregation
+needs no second shuffle and no map-side sort, and label cleaning runs
+after it in every shuffle partition rather than in the few scan tasks
+(a sheet file with one row group is read by one task). The pivot
+compacts rows but not values, so shuffling before aggregating moves
+about the same bytes as shuffling after it.
 """
 
 from __future__ import annotations
@@ -26,16 +34,21 @@ GROUP_KEYS: tuple[str, ...] = ("id", "type", "group", "login_dept")
 
 
 def with_keys(extract: DataFrame) -> DataFrame:
-    """Adds the panel keys: `id`, `type`, `group` and `metric_key`."""
+    """Adds the panel keys: `id`, `type`, `group` and `metric_key`.
+
+    An existing `id` column (set by `spread_by_provider`) is kept, so the
+    partitioning on it still serves the grouping that follows."""
     role = recode_role("grouper")
-    return extract.withColumns(
-        {
-            "id": provider_id("de_id"),
-            "type": role,
-            "group": cohort(role),
-            "metric_key": metric_key("metric"),
-        }
-    )
+    keys = {"type": role, "group": cohort(role), "metric_key": metric_key("metric")}
+    if "id" not in extract.columns:
+        keys = {"id": provider_id("de_id"), **keys}
+    return extract.withColumns(keys)
+
+
+def spread_by_provider(extract: DataFrame) -> DataFrame:
+    """Adds `id` and hash-partitions the rows on (id, login_dept): every
+    grouping that starts with those keys runs without another shuffle."""
+    return extract.withColumn("id", provider_id("de_id")).repartition("id", "login_dept")
 
 
 def packed_order() -> Column:
@@ -65,7 +78,7 @@ def delivery_order(rule: str = FIRST_DELIVERED) -> Column:
 def dedup_extract(extract: DataFrame, rule: str = FIRST_DELIVERED) -> DataFrame:
     """One row per (id, type, login_dept, metric_key): the winning sheet row
     with its sheet, row_no and period values unchanged, blanks included."""
-    keyed = with_keys(extract)
+    keyed = with_keys(spread_by_provider(extract))
     winner = F.min_by(
         F.struct("sheet", "row_no", *catalog.PERIODS), delivery_order(rule)
     ).alias("w")
@@ -112,7 +125,9 @@ def pivot_periods(
     """
     metric_measures = catalog.METRIC_MEASURES if metric_measures is None else metric_measures
     by_measure = _measure_keys(metric_measures)
-    keyed = with_keys(extract).where(F.col("metric_key").isin(list(metric_measures)))
+    keyed = with_keys(spread_by_provider(extract)).where(
+        F.col("metric_key").isin(list(metric_measures))
+    )
     order = delivery_order(rule)
     values = F.array(*[null_nan(p) for p in catalog.PERIODS])
     aggs = [

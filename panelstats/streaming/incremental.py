@@ -50,7 +50,7 @@ def write_table(df: DataFrame, base: str, name: str) -> DataFrame:
 def winner_rows(extract: DataFrame) -> DataFrame:
     """The winning raw row per (id, type, login_dept, metric key), with its
     sheet and source order, under the latest-delivery rule."""
-    keyed = panel_ops.with_keys(extract)
+    keyed = panel_ops.with_keys(panel_ops.spread_by_provider(extract))
     row = F.struct("sheet", "sheet_ord", *RAW_FIELDS)
     won = keyed.groupBy(*WINNER_KEYS).agg(
         F.min_by(row, panel_ops.delivery_order(panel_ops.LATEST_DELIVERED)).alias("w")
