@@ -23,7 +23,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,6 +181,25 @@ def read_workbook_cells(
     return files.mapInPandas(parse, schema)
 
 
+# Spreadsheet dates are day counts from this day (serial 25569 is 1970-01-01).
+EPOCH_SERIAL = 25569
+MILLIS_PER_DAY = 86_400_000
+
+
+def typed_cell(name: str, data_type: T.DataType, zone: str) -> Column:
+    """Cell text cast to its declared type. A timestamp may arrive as text
+    or as a spreadsheet date serial (days since 1899-12-30, the fraction
+    being the time of day); a serial is read as wall-clock time in `zone`,
+    as the text form is."""
+    text = F.col(name)
+    if not isinstance(data_type, T.TimestampType):
+        return text.try_cast(data_type)
+    serial = text.try_cast("double")
+    millis = F.round((serial - F.lit(EPOCH_SERIAL)) * F.lit(MILLIS_PER_DAY)).cast("long")
+    from_serial = F.to_utc_timestamp(F.timestamp_millis(millis), zone)
+    return F.when(serial.isNotNull(), from_serial).otherwise(text.try_cast(data_type))
+
+
 def scan_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The raw extract of a folder of workbooks: the sheet columns cast to
     the declared schema, plus the source file, the sheet's position in its
@@ -190,9 +209,10 @@ def scan_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     `extract_quality_report` and `quarantine_invalid_rows` then see it
     like any other blank cell."""
     cells = read_workbook_cells(spark, folder)
+    zone = spark.conf.get("spark.sql.session.timeZone")
     typed = cells.select(
         "sheet",
-        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in ex.SHEET_SCHEMA.fields],
+        *[typed_cell(f.name, f.dataType, zone).alias(f.name) for f in ex.SHEET_SCHEMA.fields],
         "source_file",
         "sheet_index",
         "sheet_row",

@@ -82,7 +82,7 @@ def test_scan_casts_to_sheet_schema_in_source_order(spark):
     first = [header, [1, 7, "RESIDENT + FELLOW", 12, "Count of Appointments", 3, "2025-01-02 08:00:00"],
              [2, 7, "RESIDENT + FELLOW", 12, "Count of Scheduled Days", 2.5, "2025-01-02 08:00:00"]]
     second = [header, [3, 8, None, None, "Count of Appointments", "n/a", "2025-02-03 09:30:00"],
-              [4, 8, None, 5, "Count of Scheduled Days", 0, "2025-02-03 09:30:00"]]
+              [4, 8, None, 5, "Count of Scheduled Days", 0, 45691.3958333333]]
     folder = tempfile.mkdtemp(prefix="workbooks-")
     for name, rows in (("a.xlsx", first), ("b.xlsx", second)):
         with open(os.path.join(folder, name), "wb") as f:
@@ -95,5 +95,7 @@ def test_scan_casts_to_sheet_schema_in_source_order(spark):
     assert [r.m24_07 for r in got] == [3.0, 2.5, None, 0.0]
     assert [r.login_dept for r in got] == [12, 12, None, 5]
     assert got[0].delivered_at == datetime.datetime(2025, 1, 2, 8, 0)
+    # A date serial (as spreadsheets store dates) reads as the same wall time.
+    assert got[3].delivered_at == datetime.datetime(2025, 2, 3, 9, 30)
     assert {r.sheet for r in got} == {"Time"}
     assert got[2].m25_06 is None
