@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -23,37 +25,41 @@ _RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2
 ID_TYPE = np.dtype("<u4")
 
 
+class _WordIds(dict):
+    """Each word's ids, encoded when first asked for; kept up to a number of words."""
+
+    def __init__(self, encode: Callable[[str], bytes], most: int):
+        super().__init__()
+        self._encode, self._most = encode, most
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(self) < self._most:
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Texts to token ids. Special tokens' strings in a text are ordinary text."""
 
-    def __init__(self, vocabulary: str | bytes, cached_words: int = 400_000):
+    def __init__(self, vocabulary: bytes, cached_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_buffer(vocabulary) if isinstance(vocabulary, bytes) else Tokenizer.from_file(vocabulary)
+        self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.encode_special_tokens = True
-        self._cache: dict[str, bytes] = {}
-        self._cached_words = cached_words
+        self._words = _WordIds(self._encode, cached_words)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, ID_TYPE).tobytes() for e in found]
+    def _encode(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null."""
-        words = [[] if not t or _RARE_SPACE.search(t) else _WORD.findall(t) for t in texts]
-        new = list(set().union(*words).difference(self._cache))
-        known = dict(zip(new, self._encode(new)))
-        if len(self._cache) < self._cached_words:
-            self._cache.update(known)
-        get = self._cache.get
-        out = []
-        for text, parts in zip(texts, words):
-            if parts:
-                out.append(b"".join([get(w) or known[w] for w in parts]))
-            else:
-                out.append(self._encode([text])[0] if text else b"")
-        return out
+        ids_of = self._words.__getitem__
+        return [
+            self._encode(text) if text and _RARE_SPACE.search(text) else b"".join(map(ids_of, _WORD.findall(text or "")))
+            for text in texts
+        ]
 
 
 @lru_cache(maxsize=2)
