@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstats.llm import packing, quality_rules, token_table
+from panelstats.llm import compression_classifier, decontamination, packing, quality_rules, token_table, url_filter, warc
 from panelstats.sources.storage import run_folder
 
 
@@ -45,3 +45,44 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.judge(table(spark, data_dir, "documents"))
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *base, "base_failed", "kept", "good", "votes")
+
+
+#: Which sites' pages to take or leave, by host and begin of the path.
+URL_RULES = (
+    url_filter.UrlRule("allow", "com/"),
+    url_filter.UrlRule("block", "example.com/en/"),
+    url_filter.UrlRule("allow", "www.example.com/en/"),
+    url_filter.UrlRule("block", "net/es/"),
+    url_filter.UrlRule("block", "net/fr/"),
+)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and in how many items'."""
+    found = decontamination.find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), size=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule."""
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), url_filter.publish_rules(spark, URL_RULES))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learnt from four fifths of the labels; the rest is held out."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("good"))
+    scored = compression_classifier.score(docs, compression_classifier.train(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read these back, and report each record."""
+    chunks = warc.payload_chunks(table(spark, data_dir, "pages"), least_bytes=1000)
+    manifest = warc.write_archives(chunks, f"{run_folder(spark, 'warc')}/archives")
+    records = warc.read_archives(spark, manifest, with_data=False).where("last")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
