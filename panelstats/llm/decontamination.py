@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelstats.llm.sides import small_side
 from panelstats.sources.storage import materialize
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -29,9 +30,6 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Runs of ASCII characters other than letters and digits, in lower-case text.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: A side of a join is sent to all tasks up to this many rows.
-MOST_BROADCAST_ROWS = 2_000_000
-
 
 def words(text: Column) -> Column:
     """The text's words with A-Z in lower case, in order; none for a null."""
@@ -54,11 +52,6 @@ def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """Ask for a broadcast only where the number of rows allows it; Spark joins by shuffle otherwise."""
-    return F.broadcast(df) if rows <= MOST_BROADCAST_ROWS else df
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """One row per document: n_words, n_hit, items and contaminated.
 
@@ -74,7 +67,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     vocabulary = materialize(windows.select(F.explode("window").alias("word")).distinct(), "benchmark_words")
     counts = materialize(
         texts.select(F.explode("words").alias("word"))
-        .join(_small(vocabulary, vocabulary.count()), "word")
+        .join(small_side(vocabulary), "word")
         .groupBy("word")
         .agg(F.count("*").alias("n")),
         "benchmark_word_counts",
@@ -102,7 +95,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     length = F.size("window")
     found = (
         texts.select("row", "doc_id", "words", F.posexplode(F.concat("words", F.array(F.lit("")))).alias("place", "word"))
-        .join(_small(prefixes, prefixes.count()), "word")
+        .join(small_side(prefixes), "word")
         .where((begin >= 0) & (begin + length <= F.size("words")))
         .where((length == 0) | (F.slice("words", begin + 1, F.greatest(length, F.lit(1))) == F.col("window")))
         .select("row", "doc_id", begin.alias("begin"), length.alias("length"), "items")

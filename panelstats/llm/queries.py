@@ -13,7 +13,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstats.llm import compression_classifier, decontamination, packing, quality_rules, token_table, url_filter, warc
+from panelstats.llm import (
+    compression_classifier,
+    decontamination,
+    domain_scores,
+    line_dedup,
+    packing,
+    quality_rules,
+    similarity_join,
+    token_table,
+    url_filter,
+    warc,
+)
 from panelstats.sources.storage import run_folder
 
 
@@ -86,3 +97,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = warc.write_archives(chunks, f"{run_folder(spark, 'warc')}/archives")
     records = warc.read_archives(spark, manifest, with_data=False).where("last")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document under links of 90 % or more common three-word shingles."""
+    return similarity_join.group_similar(table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def domain_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much closer each document is to the well-rated, harmless ones than to all documents."""
+    target = table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
+    return domain_scores.score_documents(table(spark, data_dir, "documents"), target)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines that repeat an earlier line anywhere, and size and checksum of the text without them."""
+    cleaned = line_dedup.remove_repeated_lines(table(spark, data_dir, "documents"))
+    text = F.encode("text", "UTF-8")
+    return cleaned.select(
+        "doc_id", F.coalesce("repeated_lines", F.array().cast("array<int>")).alias("repeated_lines"),
+        F.octet_length(text).cast("long").alias("kept_bytes"), F.crc32(text).alias("kept_crc32"),
+    )
