@@ -16,12 +16,11 @@ with each partner, so at most (1 - t) * n are its own alone.
    so only these columns form candidate pairs, and only between documents of
    similar size.
 4. Pairs. In each column the document with the fewest n-grams of its own is
-   the hub. Overlaps are counted with the hub first. Two documents that are
-   both linked to it are in one group already; pairs of which one isn't are
-   counted too, unless their shared n-grams can't reach the threshold. So a
-   group of near copies costs its size, not its square.
-
-Links are then followed to connected groups.
+   the hub. Overlaps are counted with the hub first, and links are followed to
+   connected groups. Pairs inside a group need no count. The others all have a
+   document outside of the hub's group; they are counted too, unless what can
+   follow in both rows doesn't reach the threshold. So a group of near copies
+   costs its size, not its square.
 """
 
 from __future__ import annotations
@@ -84,8 +83,8 @@ def _count_overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return found.where(_similar(overlap, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect every group of the documents in `sets` (doc_id, n, hashes)."""
+def _follow_links(sets: DataFrame, percent: int) -> DataFrame:
+    """node and component of all documents in `sets` (doc_id, n, hashes) that have a link."""
     cells = sets.select("doc_id", "n", F.explode("hashes").alias("hash"))
     shared = cells.groupBy("hash").agg(F.count("*").alias("documents")).where("documents > 1")
     need = F.ceil(F.col("n") * percent / 100)
@@ -98,36 +97,48 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     )
     step = -float(np.log(percent / 100))
     size_class = F.floor(F.log("n") / step + F.lit(1e-9)).cast("int")
+    rarest = F.slice("columns", F.lit(1), F.greatest(F.col("shared") - need + 1, F.lit(0)).cast("int"))
     columns = materialize(
-        rows.select(
-            "doc_id", "n", "shared", F.explode(F.array(size_class, size_class + 1)).alias("class"),
-            F.slice("columns", F.lit(1), F.greatest(F.col("shared") - need + 1, F.lit(0)).cast("int")).alias("columns"),
-        ).select("doc_id", "n", "shared", "class", F.explode("columns.hash").alias("hash")),
+        rows.select("doc_id", "n", "shared", size_class.alias("class"), F.posexplode(rarest).alias("place", "column")).select(
+            "doc_id", "n", (F.col("shared") - F.col("place")).alias("most"), F.col("column.hash").alias("hash"),
+            F.explode(F.array("class", F.col("class") + 1)).alias("class"),
+        ),
         "similarity_columns",
     )
     hubs = (
         columns.groupBy("hash", "class")
-        .agg(F.min(F.struct(F.col("n") - F.col("shared"), "doc_id")).alias("hub"), F.count("*").alias("documents"))
+        .agg(F.min(F.struct(F.col("n") - F.col("most"), "doc_id")).alias("hub"), F.count("*").alias("documents"))
         .where("documents > 1")
         .select("hash", "class", F.col("hub.doc_id").alias("hub"))
     )
-    spokes = materialize(columns.join(hubs, ["hash", "class"]), "similarity_spokes")
-    tried = spokes.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    near_hub = materialize(_count_overlaps(tried, sets, percent), "similarity_links")
-
-    apart = spokes.where("doc_id != hub").join(
-        near_hub.select(F.col("a").alias("hub"), F.col("b").alias("doc_id")), ["hub", "doc_id"], "left_anti"
+    spokes = materialize(columns.join(hubs, ["hash", "class"]).where("doc_id != hub"), "similarity_spokes")
+    tried = spokes.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    groups = connected_components(_count_overlaps(tried, sets, percent))
+
+    group_of = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    hub_group = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
+    placed = spokes.join(group_of, "doc_id", "left").join(hub_group, "hub", "left").select(
+        "hash", "class", "doc_id", "n", "most", F.coalesce("group", "doc_id").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")
     )
-    one, other = apart.alias("one"), spokes.where("doc_id != hub").alias("other")
-    most = F.least("one.shared", "other.shared")
+    placed = materialize(placed, "similarity_placed")
+    one, other = placed.where("group != hub_group").alias("one"), placed.alias("other")
+    most = F.least("one.most", "other.most")
     rest = (
         one.join(other, ["hash", "class"])
-        .where(F.col("one.doc_id") != F.col("other.doc_id"))
-        .where(_similar(most, F.col("one.n"), F.col("other.n"), percent))
+        .where((F.col("one.group") != F.col("other.group")) & _similar(most, F.col("one.n"), F.col("other.n"), percent))
         .select(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b"))
         .distinct()
     )
-    return near_hub.union(_count_overlaps(rest, sets, percent))
+    more = _count_overlaps(rest, sets, percent)
+    known = groups.select("node", "component")
+    for end in ("a", "b"):  # links between groups, not documents
+        more = more.join(known, F.col(end) == F.col("node"), "left").withColumn(end, F.coalesce("component", end)).select("a", "b")
+    joined = connected_components(more).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return (
+        groups.select("node", "component").union(joined.select("component", "component")).distinct()
+        .join(joined, "component", "left")
+        .select("node", F.coalesce("whole", "component").alias("component"))
+    )
 
 
 def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -159,7 +170,7 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
 
     chosen = small_side(distinct.select(F.col("first").alias("doc_id")))
     sets = materialize(_ngrams(docs.select("doc_id", "text").join(chosen, "doc_id"), size, 1.0), "similarity_sets")
-    groups = connected_components(_links(sets.select("doc_id", "n", "hashes"), percent))
+    groups = _follow_links(sets.select("doc_id", "n", "hashes"), percent)
 
     members = possible.join(distinct, same).join(groups, F.col("first") == F.col("node"), "left")
     members = members.select("doc_id", F.coalesce("component", "first").alias("group"))
