@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,65 +41,32 @@ def normal_two_sided_p(z: Column | str) -> Column:
     return F.when(z.isNotNull(), erfc(F.abs(z) / math.sqrt(2.0)))
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    # Continued fraction for the incomplete beta function (modified Lentz).
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def _reg_beta(x: float, a: float, b: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def _central_mass(t: float, dof: float) -> float:
+    """Probability that a Student's t variable lies between -t and t.
 
+    With t = sqrt(dof) * tan(angle) the density becomes a power of the
+    cosine, which Gauss-Legendre nodes integrate to full precision.
+    """
+    nodes, weights = np.polynomial.legendre.leggauss(80)
+    widest = math.atan(t / math.sqrt(dof))
+    angles = widest * (nodes + 1) / 2
+    if dof > 1e5:  # the ratio of gamma functions, by its series
+        log_ratio = 0.5 * math.log(dof / 2) - 1 / (4 * dof)
+    else:
+        log_ratio = math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)
+    density = np.exp(log_ratio - 0.5 * math.log(math.pi) + (dof - 1) * np.log(np.cos(angles)))
+    return float(widest * (weights @ density))
 
-def t_quantile(prob: float, dof: float) -> float:
-    """Quantile of Student's t with `dof` degrees of freedom, for prob > 0.5.
 
-    Bisection on the two-sided tail I_{v/(v+t^2)}(v/2, 1/2) = 2(1 - prob);
-    used on one aggregate value per fitted line.
-    """
+def t_quantile(prob: float, dof: float) -> float:
+    """Quantile of Student's t with `dof` degrees of freedom, for prob > 0.5,
+    by halving an interval that holds it; used once per fitted line."""
     if dof is None or not dof > 0 or not 0.5 < prob < 1.0:
         return float("nan")
-    target = 2.0 * (1.0 - prob)
-    lo, hi = 0.0, 1.0
-    while _reg_beta(dof / (dof + hi * hi), dof / 2.0, 0.5) > target:
-        hi *= 2.0
-        if hi > 1e12:
-            break
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if _reg_beta(dof / (dof + mid * mid), dof / 2.0, 0.5) > target:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-13 * max(1.0, hi):
-            break
-    return 0.5 * (lo + hi)
+    low, high = 0.0, 1.0
+    while _central_mass(high, dof) < 2 * prob - 1 and high < 1e12:
+        low, high = high, 2 * high
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if _central_mass(middle, dof) < 2 * prob - 1 else (low, middle)
+    return (low + high) / 2

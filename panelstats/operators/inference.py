@@ -53,7 +53,7 @@ def line_fit(rows: DataFrame, x: str, y: str) -> DataFrame:
     )
     defined = (F.col("n") >= 2) & (F.col("_vx") > 0)
     slope = F.when(defined, F.col("_cxy") / F.col("_vx"))
-    r2 = F.when(defined, _null_nan(F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy"))))
+    r2 = F.when(defined, _null_nan(F.try_divide(F.col("_cxy") * F.col("_cxy"), F.col("_vx") * F.col("_vy"))))
     # Residual sum of squares over n - 2: (n-1)(vy - cxy^2/vx)/(n-2).
     s2 = F.when(
         defined & (F.col("n") >= 3),

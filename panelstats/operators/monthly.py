@@ -128,3 +128,15 @@ def department_monthly_trends(panel: DataFrame) -> DataFrame:
         F.sum("sys_ib_hrs").over(upto).alias("cum_sys_ib_hrs"),
         F.sum("msg_all").over(upto).alias("cum_msg_all"),
     )
+
+
+def percent_of_peak_series(overview: DataFrame) -> DataFrame:
+    """The overview's three shares of the peak month in long form, one row
+    per month and metric, as grouped bar charts take them."""
+    names = {
+        "pct_active_providers": "Active Providers",
+        "pct_business_days": "Business Days",
+        "pct_scheduled_hours": "Scheduled Hours",
+    }
+    renamed = overview.select("month", *[F.col(c).alias(label) for c, label in names.items()])
+    return renamed.unpivot("month", list(names.values()), "metric", "pct")

@@ -52,9 +52,9 @@ def spread_by_provider(extract: DataFrame) -> DataFrame:
 
 
 def packed_order() -> Column:
-    """Source order as one long, sheet_ord * 2^40 + row_no: cheaper to
+    """Source order as one long, sheet_ord * 2^62 + row_no: cheaper to
     compare than a struct, and equal to the first-delivered order."""
-    return F.col("sheet_ord").cast("long") * F.lit(1 << 40) + F.col("row_no")
+    return F.col("sheet_ord").cast("long") * F.lit(1 << 62) + F.col("row_no")
 
 
 def delivery_order(rule: str = FIRST_DELIVERED) -> Column:

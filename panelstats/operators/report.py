@@ -47,7 +47,7 @@ def _cells(ord_: Column, metric: Column, count: Column, pct: Column, stats: dict
         number_text(stats["min"], 2), F.lit(" - "), number_text(stats["max"], 2),
         F.lit(" ("), number_text(stats["cv"], 2), F.lit(")"),
     )
-    first = F.concat(number_text(count, 0), F.lit(" ("), number_text(pct, 1), F.lit(")"))
+    first = F.concat(number_text(count, 2), F.lit(" ("), number_text(pct, 1), F.lit(")"))
     return [
         ord_.alias("_ord"),
         metric.alias("Metric"),

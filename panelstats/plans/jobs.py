@@ -55,8 +55,9 @@ def _full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_usage_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sheets stacked into the raw extract, every row kept."""
-    return ex.raw_extract(_extract(spark, data_dir))
+    """Both sheets stacked into the raw extract, every row kept, written as
+    a snapshot table and read back from it."""
+    return _write_read(ex.raw_extract(_extract(spark, data_dir)), f"{storage.run_folder(spark, 'raw_extract')}/raw")
 
 
 def head_rows(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
@@ -225,6 +226,12 @@ def monthly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.monthly_overview(_panel(spark, data_dir))
 
 
+def percent_of_peak_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount, business days and scheduled hours per month as percent of
+    their peak month, in long form."""
+    return monthly.percent_of_peak_series(monthly_overview(spark, data_dir))
+
+
 def monthly_totals_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.monthly_totals_by_role(_panel(spark, data_dir))
 
@@ -440,6 +447,8 @@ def streaming_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = storage.run_folder(spark, "streaming_delivery_counts")
     incremental.delivery_counts_stream(spark, data_dir, base)
     counts = incremental.read_table(spark, base, "delivery_counts")
+    if counts is None:  # no rows have arrived
+        counts = spark.createDataFrame([], "sheet string, delivery_day date, rows bigint, unknown_metric_rows bigint")
     return counts.groupBy("sheet", "delivery_day").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_row_no"),

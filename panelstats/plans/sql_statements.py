@@ -239,7 +239,7 @@ def _first_seen_sql() -> str:
       WHEN 'NURSE PRACTITIONER' THEN 'Nurse Practitioner'
       WHEN 'RESIDENT + FELLOW' THEN 'Resident/Fellow'
       ELSE grouper END AS type,
-    login_dept, min(sheet_ord * 1099511627776 + row_no) AS first_seen
+    login_dept, min(sheet_ord * 4611686018427387904 + row_no) AS first_seen
   FROM (SELECT 0 AS sheet_ord, * FROM usage_messages UNION ALL SELECT 1 AS sheet_ord, * FROM usage_time)
   WHERE trim(regexp_replace(lower(regexp_replace(metric, 'Recieved', 'Received')), '[^a-z0-9]+', '_', 'g'), '_')
     IN ({keys})

@@ -67,7 +67,9 @@ def merge_batch(spark: SparkSession, base: str, batch: DataFrame) -> DataFrame:
     winners = write_table(winner_rows(candidates), base, WINNERS)
 
     touched = panel_ops.with_keys(batch).select(*panel_ops.GROUP_KEYS).distinct()
-    touched_winners = panel_ops.with_keys(winners).join(touched, list(panel_ops.GROUP_KEYS), "left_semi")
+    # Keys are compared null-safely throughout: a null role or department is a key value.
+    keyed = panel_ops.with_keys(winners)
+    touched_winners = keyed.join(touched, [keyed[k].eqNullSafe(touched[k]) for k in panel_ops.GROUP_KEYS], "left_semi")
     rebuilt = panel_ops.public_panel(
         panel_ops.build_panel(touched_winners.select("sheet", "sheet_ord", *RAW_FIELDS), panel_ops.LATEST_DELIVERED)
     )
@@ -75,7 +77,6 @@ def merge_batch(spark: SparkSession, base: str, batch: DataFrame) -> DataFrame:
     if old_panel is None:
         merged = rebuilt
     else:
-        # The keys are compared null-safely: a null role is a key value.
         kept = old_panel.join(
             touched,
             [old_panel[k].eqNullSafe(touched[k]) for k in panel_ops.GROUP_KEYS],
@@ -99,12 +100,8 @@ def sheet_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sheets as one append-only stream with the declared schema."""
     parts = []
     for ordinal, name in enumerate(catalog.SHEETS):
-        # The folder is watched for new files of this sheet's table.
-        stream = (
-            spark.readStream.schema(ex.SHEET_SCHEMA)
-            .option("pathGlobFilter", f"{ex.SHEET_TABLES[name]}*.parquet")
-            .parquet(data_dir)
-        )
+        # A sheet is one file, or a folder that is watched for new ones.
+        stream = spark.readStream.schema(ex.SHEET_SCHEMA).parquet(ex.table_path(data_dir, ex.SHEET_TABLES[name]))
         parts.append(stream.select(F.lit(name).alias("sheet"), F.lit(ordinal).alias("sheet_ord"), *RAW_FIELDS))
     out = parts[0]
     for p in parts[1:]:
