@@ -77,7 +77,7 @@ def count_ngrams(docs: DataFrame, numbers: np.ndarray, size: int) -> np.ndarray:
         total = np.zeros((2, size**ORDER), np.int64)
         for batch in batches:
             target = batch.column("target").to_numpy(zero_copy_only=False)
-            for begin, stop, data, ends in runs(batch.column("text"), 16 << 20):
+            for begin, stop, data, ends in runs(batch.column("text"), 4 << 20):
                 grams, text_ends = _grams(data, ends, shared.value, size)
                 total[1] += np.bincount(grams, minlength=size**ORDER)
                 chosen = grams[np.repeat(target[begin:stop], np.diff(text_ends, prepend=0))]

@@ -17,7 +17,7 @@ import pyarrow as pa
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 #: Texts are hashed in runs of about this many bytes, which bounds memory.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 256 << 10
 
 _BASE = 0x9E3779B97F4A7C13
 _UNBASE = pow(_BASE, -1, 1 << 64)
