@@ -100,8 +100,11 @@ def sheet_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sheets as one append-only stream with the declared schema."""
     parts = []
     for ordinal, name in enumerate(catalog.SHEETS):
-        # A sheet is one file, or a folder that is watched for new ones.
-        stream = spark.readStream.schema(ex.SHEET_SCHEMA).parquet(ex.table_path(data_dir, ex.SHEET_TABLES[name]))
+        # A sheet is one file, or a folder that is watched for new ones. A
+        # stream reads a single file only if a pattern names it, so the last
+        # letter is written as one; the pattern matches nothing else.
+        path = ex.table_path(data_dir, ex.SHEET_TABLES[name])
+        stream = spark.readStream.schema(ex.SHEET_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
         parts.append(stream.select(F.lit(name).alias("sheet"), F.lit(ordinal).alias("sheet_ord"), *RAW_FIELDS))
     out = parts[0]
     for p in parts[1:]:
