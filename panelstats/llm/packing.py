@@ -151,7 +151,7 @@ def cut_documents(docs: DataFrame, vocabulary: bytes, end_id: int, capacity: int
             for begin, stop in slices(batch.num_rows):
                 rows = []
                 part = batch.slice(begin, stop - begin)
-                for row, ids in enumerate(encode_texts(part.column("text").to_pylist())):
+                for row, ids in enumerate(encode_texts(part.column("text"))):
                     ids = memoryview(ids + end)
                     total, at = len(ids) // 4, 0
                     for piece in range(-(-total // capacity)):

@@ -55,7 +55,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: bytes, end_id: int, sha
         for batch in batches:
             for begin, stop in slices(batch.num_rows):
                 part = batch.slice(begin, stop - begin)
-                found = [ids + end for ids in encode_texts(part.column("text").to_pylist())]
+                found = [ids + end for ids in encode_texts(part.column("text"))]
                 sizes = np.array([len(ids) // 4 for ids in found], np.int64)
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(

@@ -1,42 +1,52 @@
 """Encode texts with a byte-level BPE vocabulary of the tokenizers library.
 
-Words repeat, so each distinct word is encoded once per worker and kept in a
-bounded cache. A byte-level vocabulary never merges across the white space
-before a word, so a text's ids are those of its words in order.
+Words repeat, so each distinct word of a batch is looked up once, in a bounded
+cache that the worker keeps. A byte-level vocabulary never merges across the
+white space before a word, nor from a letter or digit to a mark behind it, so a
+text's ids are those of its words and marks in order.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from array import array
-from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: A word with the white space before it, or white space that ends a text.
-_WORD = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
+_ALNUM = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
 
-#: White space on which Python and the vocabulary's split pattern could
-#: differ. Texts that hold any are encoded whole.
-_RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: ASCII marks that never belong to the letters before them; an apostrophe may.
+_MARK = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'))
 
-ID_TYPE = np.dtype("<u4")
+#: White space other than the above, on which the vocabulary's split pattern
+#: has rules of its own. Texts that hold any are encoded whole.
+_RARE_SPACE = "[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
+#: How byte-level vocabularies spell bytes: printable Latin-1 characters stand
+#: for themselves, the other bytes for the characters from U+0100 on.
+_SPELLING = {byte: 256 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
-class _WordIds(dict):
-    """Each word's ids, encoded when first asked for; kept up to a number of words."""
+ID_TYPE = np.dtype("<u4")
 
-    def __init__(self, encode: Callable[[str], bytes], most: int):
-        super().__init__()
-        self._encode, self._most = encode, most
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) < self._most:
-            self[word] = ids
-        return ids
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the white space before it, and the number of words up to each text's end."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if bounds[0] == bounds[-1]:
+        return pa.array([], pa.large_binary()), np.zeros(len(texts), np.int64)
+    values = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    begins = np.zeros(len(values) + 1, bool)
+    begins[1:-1] = (_SPACE[values[1:]] & ~_SPACE[values[:-1]]) | (_MARK[values[1:]] & _ALNUM[values[:-1]])
+    begins[bounds] = True
+    edges = np.flatnonzero(begins)
+    words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(values)])
+    return words, np.searchsorted(edges, bounds[1:])
 
 
 class TextEncoder:
@@ -48,18 +58,44 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.encode_special_tokens = True
-        self._words = _WordIds(self._encode, cached_words)
-
-    def _encode(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+        self._model = self._tokenizer.model
+        self._words: dict[bytes, bytes] = {}
+        self._most = cached_words
+
+    def _encode(self, text: bytes) -> bytes:
+        return array("I", self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids).tobytes()
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """As `_encode`, but a word of Latin letters alone, which no pattern splits, goes straight to the merges."""
+        text = word.decode()
+        letters = text.removeprefix(" ")
+        if not letters.isalpha() or max(letters) >= "\u0250":
+            return self._encode(word)
+        return array("I", [t.id for t in self._model.tokenize(word.decode("latin-1").translate(_SPELLING))]).tobytes()
+
+    def _word_ids(self, words: np.ndarray) -> list[bytes]:
+        ids = list(map(self._words.get, words))
+        for i, known in enumerate(ids):
+            if known is None:
+                ids[i] = self._encode_word(words[i])
+                if len(self._words) < self._most:
+                    self._words[words[i]] = ids[i]
+        return ids
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null."""
-        ids_of = self._words.__getitem__
-        return [
-            self._encode(text) if text and _RARE_SPACE.search(text) else b"".join(map(ids_of, _WORD.findall(text or "")))
-            for text in texts
-        ]
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = pc.match_substring_regex(texts, _RARE_SPACE)
+        words, ends = _split(pc.if_else(whole, "", texts))
+        distinct = words.dictionary_encode()
+        known = pa.array(self._word_ids(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        _, offsets, ids = known.take(distinct.indices).buffers()
+        stops = np.frombuffer(offsets, np.int64)[ends] if len(words) else ends
+        ids = memoryview(ids or b"")
+        found = [bytes(ids[a:b]) for a, b in zip([0, *stops[:-1]], stops)]
+        for row in np.flatnonzero(whole):
+            found[row] = self._encode(texts[int(row)].as_py().encode())
+        return found
 
 
 @lru_cache(maxsize=2)
