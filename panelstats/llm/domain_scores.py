@@ -1,15 +1,20 @@
 """Score texts by how much better a target model predicts them than a background model.
 
 Both are interpolated n-gram models over characters. They share one
-vocabulary, the most frequent characters of all documents and a symbol for the
-rest, and are matched: same order, same smoothing, and the background's counts
-scaled to the target's total. A text's score is its mean loss per token under
-the background model less that under the target model; positive texts are
-closer to the target than to the corpus as a whole.
-
-The counts cover every character of every document. Tasks sum their own n-grams
-before the shuffle, and the vocabulary bounds the finished tables, which are
-sent to all tasks.
+vocabulary, all characters of all documents, and are matched: same order, same
+smoothing, and the background's counts scaled to the target's total. A text's
+score is its mean loss per token under the background model less that under the
+target model; positive texts are closer to the target than to the corpus as a
+whole.
+
+The counts cover every n-gram of every document and grow with the corpus, so no
+task holds all of them:
+
+1. Documents are dealt into slices of about `SLICE_TOKENS` tokens.
+2. Each slice lists its distinct n-grams with their counts.
+3. The counts of all slices are summed by n-gram. A frequent n-gram costs one
+   row a slice, however often it occurs.
+4. Each slice gets the sums of its own n-grams back and scores its documents.
 """
 
 from __future__ import annotations
@@ -18,14 +23,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.llm.sides import small_side
 from panelstats.llm.wordhash import runs
 
-ORDER = 4
+ORDER = 5
+SLICE_TOKENS = 8_000_000
+_RUN_BYTES = 2 << 20
 _CODES = 0x110000
+_STEPS = np.array([pow(0xD1342543DE82EF95, k, 1 << 64) for k in range(ORDER)], np.uint64)
 
 
 def _characters(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,109 +44,114 @@ def _characters(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return points, np.cumsum((data & 0xC0) != 0x80)[ends - 1]
 
 
-def frequent_characters(docs: DataFrame, size: int) -> np.ndarray:
-    """For each code point its number in the vocabulary, from 1; 0 for all but the `size - 1` most frequent."""
+def _measure(docs: DataFrame) -> tuple[int, int, int]:
+    """The number of different characters in the rows of `docs` (text, target), and of tokens in the target's and in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_CODES, np.int64)
+        total = np.zeros((2, _CODES), np.int64)
         for batch in batches:
-            for _, _, data, ends in runs(batch.column("text")):
-                seen = np.bincount(_characters(data, ends)[0])
-                total[: len(seen)] += seen
-        point = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(point), pa.array(total[point])], ["point", "n"])
+            target = batch.column("target").to_numpy(zero_copy_only=False)
+            for begin, stop, data, ends in runs(batch.column("text")):
+                points, text_ends = _characters(data, ends)
+                chosen = np.repeat(target[begin:stop], np.diff(text_ends, prepend=0))
+                for row, part in zip(total, (points[chosen], points)):
+                    seen = np.bincount(part)
+                    row[: len(seen)] += seen
+        point = np.flatnonzero(total[1])
+        yield pa.RecordBatch.from_arrays([pa.array(point), *map(pa.array, total[:, point])], ["point", "target", "every"])
+
+    counts = docs.select("text", "target").mapInArrow(count, "point long, target long, every long")
+    row = counts.agg(F.countDistinct("point"), F.sum("target"), F.sum("every")).first()
+    return row[0], row[1] or 0, row[2] or 0
 
-    counts = docs.select("text").mapInArrow(count, "point long, n long").groupBy("point").agg(F.sum("n").alias("n"))
-    numbers = np.zeros(_CODES, np.int32)
-    for i, row in enumerate(counts.orderBy(F.desc("n"), "point").limit(size - 1).collect()):
-        numbers[row["point"]] = i + 1
-    return numbers
 
+def _ngrams(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the distinct n-grams of a run of texts, which of them ends at each token, and each text's end.
 
-def _grams(data: np.ndarray, ends: np.ndarray, numbers: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character, as one number; a text begins after line ends."""
+    Each n-gram has a column of keys: itself in all orders from 1, then what
+    stands before its last character in all orders from 2. A text begins after
+    line ends.
+    """
     points, text_ends = _characters(data, ends)
-    symbols = numbers[points]
-    grams = symbols.copy()
+    symbols = np.empty((ORDER, len(points)), np.uint64)
+    symbols[0] = points + 1
     begins = np.concatenate([[0], text_ends[:-1]])
     for back in range(1, ORDER):
-        earlier = np.concatenate([np.zeros(back, np.int32), symbols[:-back]])
+        symbols[back, back:] = symbols[0, :-back]
         for shift in range(back):  # what lies before a text is the other text's line end
             at = begins + shift
-            earlier[at[at < text_ends]] = numbers[ord("\n")]
-        grams += earlier * size**back
-    return grams, text_ends
-
-
-def count_ngrams(docs: DataFrame, numbers: np.ndarray, size: int) -> np.ndarray:
-    """Counts of all n-grams in the rows of `docs` (text, target): of the target's rows, and of all."""
-    shared = docs.sparkSession.sparkContext.broadcast(numbers)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, size**ORDER), np.int64)
-        for batch in batches:
-            target = batch.column("target").to_numpy(zero_copy_only=False)
-            for begin, stop, data, ends in runs(batch.column("text"), 4 << 20):
-                grams, text_ends = _grams(data, ends, shared.value, size)
-                total[1] += np.bincount(grams, minlength=size**ORDER)
-                chosen = grams[np.repeat(target[begin:stop], np.diff(text_ends, prepend=0))]
-                if len(chosen):
-                    total[0] += np.bincount(chosen, minlength=size**ORDER)
-        gram = np.flatnonzero(total[1])
-        for at in range(0, len(gram), 100_000):
-            part = gram[at : at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[0, part]), pa.array(total[1, part])], ["gram", "target", "every"])
-
-    sums = docs.mapInArrow(count, "gram long, target long, every long").groupBy("gram")
-    table = sums.agg(F.sum("target").alias("target"), F.sum("every").alias("every")).toArrow()  # size ** ORDER rows at most
-    counts = np.zeros((2, size**ORDER))
-    for i, name in enumerate(("target", "every")):
-        counts[i, table["gram"].to_numpy()] = table[name].to_numpy()
-    return counts
-
-
-def losses(counts: np.ndarray, size: int, strength: float = 5.0) -> np.ndarray:
+            symbols[back, at[at < text_ends]] = ord("\n") + 1
+    found = pa.array((symbols * _STEPS[:, None]).sum(0, dtype=np.uint64)).dictionary_encode()
+    which = found.indices.to_numpy()
+    example = np.empty(len(found.dictionary), np.int64)
+    example[which] = np.arange(len(which))
+    parts = symbols[:, example] * _STEPS[:, None]
+    whole = np.cumsum(parts, 0, dtype=np.uint64)
+    return np.concatenate([whole, whole[1:] - parts[0]]).view(np.int64), which, text_ends
+
+
+def _count_slice(docs: pa.Table) -> pa.Table:
+    """slice, gram, target and every: how often each n-gram occurs in the slice's target documents, and in all."""
+    target = docs.column("target").to_numpy()
+    counted = []
+    for begin, stop, data, ends in runs(docs.column("text").combine_chunks(), _RUN_BYTES):
+        keys, which, text_ends = _ngrams(data, ends)
+        chosen = np.repeat(target[begin:stop], np.diff(text_ends, prepend=0))
+        n = [np.bincount(part, minlength=keys.shape[1]) for part in (which[chosen], which)]
+        counted.append(pa.table([keys.ravel(), *(np.tile(x, len(keys)) for x in n)], ["gram", "target", "every"]))
+    sums = pa.concat_tables(counted).group_by("gram", use_threads=False).aggregate([("target", "sum"), ("every", "sum")])
+    number = pa.array(np.full(len(sums), docs.column("slice")[0].as_py()))
+    return pa.table([number, sums["gram"], sums["target_sum"], sums["every_sum"]], ["slice", "gram", "target", "every"])
+
+
+def losses(counts: np.ndarray, total: float, characters: int, strength: float = 5.0) -> np.ndarray:
     """The loss, in nats, of each n-gram's last character after the others.
 
-    Each order is smoothed with the next lower one, which weighs as much as
+    `counts` has a column for each n-gram: its counts in all orders from 1, then
+    those of what stands before its last character in all orders from 2. Each
+    order is smoothed with the next lower one, which weighs as much as
     `strength` observations.
     """
-    chance = np.full(size, 1 / size)
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, size**order).sum(0).reshape(-1, size)
-        lower = np.broadcast_to(chance.reshape(-1, size), (size, *chance.reshape(-1, size).shape)).reshape(-1, size) if order > 1 else chance
-        chance = (seen + strength * lower) / (seen.sum(1, keepdims=True) + strength)
-    return -np.log(chance).astype(np.float32).ravel()
+    chance = 1 / max(1, characters)
+    for order in range(ORDER):
+        before = counts[ORDER + order - 1] if order else total
+        chance = (counts[order] + strength * chance) / (before + strength)
+    return -np.log(chance)
 
 
-def score_documents(docs: DataFrame, target: DataFrame, vocabulary_size: int = 48) -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     """doc_id, n_tokens, target_loss, background_loss and score of each document.
 
     `target` names the target's documents by doc_id. A text's tokens are its
     characters and its end, so an empty or null text has one. Without target
     documents both models are equal up to smoothing.
     """
-    spark = docs.sparkSession
     chosen = small_side(target.select("doc_id", F.lit(True).alias("target")).distinct())
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    numbers = frequent_characters(docs, vocabulary_size)
-    counts = count_ngrams(marked, numbers, vocabulary_size)
-    counts[1] *= max(1.0, counts[0].sum()) / max(1.0, counts[1].sum())
-    model = spark.sparkContext.broadcast((numbers, np.stack([losses(c, vocabulary_size) for c in counts])))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, tables = model.value
-        for batch in batches:
-            for begin, stop, data, ends in runs(batch.column("text")):
-                grams, text_ends = _grams(data, ends, known, vocabulary_size)
-                tokens = np.diff(text_ends, prepend=0)
-                near, far = (np.diff(np.cumsum(t[grams], dtype=np.float64)[text_ends - 1], prepend=0) / tokens for t in tables)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(begin, stop - begin), *map(pa.array, (tokens, near, far, far - near))],
-                    ["doc_id", "n_tokens", "target_loss", "background_loss", "score"],
-                )
+    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
+    characters, target_tokens, tokens = _measure(marked)
+    scale = max(1, target_tokens) / max(1, tokens)
+    slices = -(-tokens // SLICE_TOKENS) or 1
+    dealt = marked.withColumn("slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices))).groupBy("slice")
+    listed = dealt.applyInArrow(_count_slice, "slice long, gram long, target long, every long")
+    same = Window.partitionBy("gram")
+    sums = listed.select("slice", "gram", *(F.sum(c).over(same).alias(c) for c in ("target", "every")))
+
+    def score(docs: pa.Table, sums: pa.Table) -> pa.Table:
+        known = sums.column("gram").combine_chunks()
+        near_counts, far_counts = sums.column("target").to_numpy(), sums.column("every").to_numpy() * scale
+        scored = []
+        for _, _, data, ends in runs(docs.column("text").combine_chunks(), _RUN_BYTES):
+            keys, which, text_ends = _ngrams(data, ends)
+            at = pc.index_in(pa.array(keys.ravel()), value_set=known).to_numpy().reshape(keys.shape)
+            n = np.diff(text_ends, prepend=0)
+            near, far = (
+                np.add.reduceat(losses(c[at], target_tokens if c is near_counts else tokens * scale, characters)[which], text_ends - n) / n
+                for c in (near_counts, far_counts)
+            )
+            scored.append(pa.table([n, near, far, far - near], ["n_tokens", "target_loss", "background_loss", "score"]))
+        return pa.concat_tables(scored).add_column(0, "doc_id", docs.column("doc_id"))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return dealt.cogroup(sums.groupBy("slice")).applyInArrow(
         score, f"doc_id {id_type}, n_tokens long, target_loss double, background_loss double, score double"
     )

@@ -177,14 +177,53 @@ def test_url_rules(spark):
     assert {r["verdict"] for r in url_filter.judge_urls(pages, empty, "block").collect()} == {"block"}
 
 
-def test_domain_scores(spark, docs, no_docs):
+def _model(texts: list[str], characters: int, scale: float = 1.0):
+    """The loss of a text's tokens under an n-gram model of `texts`, counted in plain Python."""
+    order = domain_scores.ORDER
+    grams = lambda text: [text[i : i + order] for i in range(len(text) - order + 1)]
+    padded = lambda text: "\n" * (order - 1) + text.translate(ASCII_LOWER) + "\n"
+    seen, before = Counter(), Counter()
+    for gram in (g for t in texts for g in grams(padded(t))):
+        for k in range(1, order + 1):
+            seen[gram[-k:]] += scale
+            before[gram[-k:-1]] += scale
+
+    def loss(text: str) -> float:
+        out = []
+        for gram in grams(padded(text)):
+            chance = 1 / characters
+            for k in range(1, order + 1):
+                chance = (seen[gram[-k:]] + 5 * chance) / (before[gram[-k:-1]] + 5)
+            out.append(-np.log(chance))
+        return np.mean(out)
+
+    return loss
+
+
+def test_domain_scores(docs, no_docs, monkeypatch):
+    monkeypatch.setattr(domain_scores, "SLICE_TOKENS", 50_000)
     target = docs.where("doc_id < 20").select("doc_id")
-    scored = domain_scores.score_documents(docs, target, vocabulary_size=16).orderBy("doc_id").collect()
+    scored = domain_scores.score_documents(docs, target).orderBy("doc_id").collect()
     assert [r["n_tokens"] for r in scored] == [len(t or "") + 1 for t in TEXTS]
     assert np.mean([r["score"] for r in scored[:20]]) > np.mean([r["score"] for r in scored[20:60]])
     assert domain_scores.score_documents(no_docs, target).count() == 0
-    losses = domain_scores.losses(np.random.default_rng(0).integers(0, 5, 4**4).astype(float), 4)
-    assert np.exp(-losses).reshape(-1, 4).sum(1) == pytest.approx(1, abs=1e-5)  # each context's chances sum to 1
+    texts = [t or "" for t in TEXTS]
+    characters = len(set("\n".join(texts).translate(ASCII_LOWER)))
+    tokens = lambda some: sum(len(t) + 1 for t in some)
+    near, far = _model(texts[:20], characters), _model(texts, characters, tokens(texts[:20]) / tokens(texts))
+    for row, text in zip(scored, texts):
+        assert (row["target_loss"], row["background_loss"]) == pytest.approx((near(text), far(text)))
+
+
+def test_domain_scores_tell_rare_scripts_apart(spark):
+    """Made-up texts: most are Latin, few are in two other scripts, and one of these is the target."""
+    draw = random.Random(3)
+    text = lambda letters: "".join(draw.choices(letters, k=200))
+    latin = "".join(map(chr, [*range(97, 123), *range(0xE0, 0x100)]))
+    rows = [(i, text(latin if i < 200 else "жзийклмн" if i % 2 else "的一是不了人我在"), 0, "", "") for i in range(240)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    scores = {r["doc_id"]: r["score"] for r in domain_scores.score_documents(docs, docs.where("doc_id in (201, 203, 205, 207)")).collect()}
+    assert min(scores[i] for i in range(209, 240, 2)) > max(scores[i] for i in range(200, 240, 2))
 
 
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (2, 50)])
