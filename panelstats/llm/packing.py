@@ -7,10 +7,11 @@ length bounds, and its plan is then dealt out to the pieces:
 1. Documents become pieces of at most `capacity` tokens (Arrow batches).
 2. The histogram of lengths goes to the Spark driver: `capacity` rows at most.
 3. `plan_sequences` solves the configuration linear program (how many
-   sequences to fill with each combination of lengths) by multiplicative
-   weights. A knapsack dynamic program over the weighted lengths prices the
-   combinations. The counts are rounded down, and what is left over is packed
-   by best fit.
+   sequences to fill with each combination of lengths) approximately, by
+   multiplicative weights. A knapsack dynamic program over the weighted lengths
+   prices the combinations. Their fractional counts are scaled to cover the
+   histogram and rounded down. Of what is left over, full sequences are taken
+   first, and the rest is packed by best fit.
 4. Each piece has a number among the pieces of its length, and so finds its
    sequence and its place there by binary search in the plan.
 """
@@ -58,8 +59,59 @@ def _combination(first: int, last: np.ndarray, capacity: int) -> tuple[int, ...]
     return tuple(sorted(out, reverse=True))
 
 
-def _solve(counts: np.ndarray, capacity: int, rounds: int, rate: float) -> Counter:
-    """Combinations for most pieces, by multiplicative weights.
+def _relax(counts: np.ndarray, capacity: int, rounds: int, rate: float = 0.1) -> dict[tuple[int, ...], float]:
+    """Fractional numbers of sequences for each combination, which cover the histogram on average.
+
+    Each round adds the combinations that are worth most, in amounts that cover
+    no length more than once. A length's worth falls with each time it is
+    covered, so lengths that lag behind are used more in later rounds. Rounds
+    before the last half only find the weights.
+    """
+    lengths = np.flatnonzero(counts)
+    plan, covered, before = Counter(), np.zeros(capacity + 1), 0.0
+    for number in range(rounds if len(lengths) else 0):
+        if number == rounds // 2:
+            plan, before = Counter(), covered.copy()
+        values = np.full(capacity + 1, -np.inf)
+        values[lengths] = lengths * np.exp(-rate * (covered[lengths] - covered[lengths].mean()))
+        last = _price(values, capacity)
+        found = {_combination(int(first), last, capacity) for first in lengths}
+        worth = {c: values[list(c)].sum() for c in found}
+        least = 0.999 * max(worth.values())
+        chosen = [(c, Counter(c)) for c in found if worth[c] >= least]
+        uses = Counter(k for _, need in chosen for k in need)
+        for combination, need in chosen:
+            times = min(counts[k] / (n * uses[k]) for k, n in need.items())
+            plan[combination] += times
+            for k, n in need.items():
+                covered[k] += n * times / counts[k]
+    scale = max(1e-9, float(counts @ (covered - before)) / max(1, counts.sum()))
+    return {c: times / scale for c, times in plan.items()}
+
+
+def _round_down(fractions: dict[tuple[int, ...], float], counts: np.ndarray) -> Counter:
+    """Whole numbers of sequences, the most frequent combinations first, for no more pieces than there are."""
+    left, plan = counts.copy(), Counter()
+    for combination, times in sorted(fractions.items(), key=lambda x: (-x[1], x[0])):
+        need = Counter(combination)
+        whole = min(int(times + 1e-6), *(int(left[k]) // n for k, n in need.items()))
+        if whole:
+            plan[combination] = whole
+            for k, n in need.items():
+                left[k] -= n * whole
+    return plan
+
+
+def _left_over(counts: np.ndarray, plan: Counter) -> np.ndarray:
+    left = counts.copy()
+    for combination, times in plan.items():
+        for length in combination:
+            left[length] -= times
+    return left
+
+
+def _fill(counts: np.ndarray, capacity: int, rounds: int, rate: float) -> Counter:
+    """Full sequences for most pieces, by multiplicative weights.
 
     A length whose pieces lag behind the others in being covered gains weight,
     so that later combinations use it more. Only full sequences are taken.
@@ -122,14 +174,17 @@ def _best_fit(left: np.ndarray, capacity: int) -> Counter:
 
 
 def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 60, rate: float = 0.05) -> Plan:
-    """Which sequences to build from `counts[length]` pieces of each length up to `capacity`."""
-    plan = _solve(counts, capacity, rounds, rate)
-    left = counts.copy()
-    for combination, times in plan.items():
-        for length in combination:
-            left[length] -= times
-    plan.update(_best_fit(left, capacity))
-    return [(times, combination) for combination, times in plan.items()]
+    """Which sequences to build from `counts[length]` pieces of each length up to `capacity`.
+
+    On broad histograms most fractional counts are below one, and full
+    sequences alone can do better; the plan with fewer sequences is taken.
+    """
+    plans = []
+    for plan in (_round_down(_relax(counts, capacity, rounds), counts), Counter()):
+        plan.update(_fill(_left_over(counts, plan), capacity, rounds, rate))
+        plan.update(_best_fit(_left_over(counts, plan), capacity))
+        plans.append(plan)
+    return [(times, combination) for combination, times in min(plans, key=lambda p: sum(p.values())).items()]
 
 
 def cut_documents(docs: DataFrame, vocabulary: bytes, end_id: int, capacity: int) -> DataFrame:

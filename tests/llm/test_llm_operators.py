@@ -115,6 +115,23 @@ def test_packing_plan_is_near_the_lower_bound():
     assert sum(times for times, _ in plan) <= 1.01 * (counts @ np.arange(1025)) / 1024 + 1
 
 
+@pytest.mark.parametrize("pieces, best", [
+    ({1000: 12_000, 700: 12_000, 340: 12_000}, 12_000),  # one of each leaves 8 tokens free
+    ({1000: 5000, 700: 12_000, 340: 9000}, 8583),
+])
+def test_packing_plan_of_few_lengths(pieces, best):
+    """`best` is the optimum of the linear program, or a lower bound from its dual."""
+    counts = np.zeros(2049, np.int64)
+    counts[list(pieces)] = list(pieces.values())
+    plan = packing.plan_sequences(counts, 2048)
+    held = Counter()
+    for times, combination in plan:
+        assert sum(combination) <= 2048
+        held.update({k: n * times for k, n in Counter(combination).items()})
+    assert held == pieces
+    assert best <= sum(times for times, _ in plan) <= 1.002 * best
+
+
 def test_text_statistics(docs):
     for row in quality_rules.text_statistics(docs).collect():
         text = TEXTS[row["doc_id"]] or ""
