@@ -190,7 +190,7 @@ def _similar_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     return same.select(F.when(F.col("drop_longer"), F.col("hash")).otherwise(F.col("other")).alias("hash")).distinct()
 
 
-def find_repeated_lines(docs: DataFrame, least_equal: int = 3, least_similar: int = 10) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, least_equal: int = 1, least_similar: int = 10) -> DataFrame:
     """doc_id and the numbers (from 0) of its lines that repeat an earlier line; only documents with any.
 
     Earlier means a smaller doc_id, or further up in the same text. Lines are
@@ -221,7 +221,7 @@ def _drop_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def remove_repeated_lines(docs: DataFrame, least_equal: int = 3, least_similar: int = 10) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, least_equal: int = 1, least_similar: int = 10) -> DataFrame:
     """The documents without repeated lines, and the column `repeated_lines` with the numbers of those removed.
 
     All documents and columns stay, also those of which no line is left. Null

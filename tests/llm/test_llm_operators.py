@@ -285,7 +285,7 @@ def test_classifier_on_held_out_texts(spark, no_docs):
 def test_repeated_lines(docs, no_docs):
     first, same, places, whole, shorter, drop = {}, defaultdict(list), set(), set(), set(), set()
     lines = [(d, i, tuple(WORD.findall(x))) for d, t in enumerate(TEXTS) for i, x in enumerate((t or "").split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= 3]
+    lines = [x for x in lines if x[2]]
     for doc, number, words in lines:
         if first.setdefault(words, (doc, number)) == (doc, number) and len(words) >= 10:
             forms = [words[:k] + words[k + 1 :] for k in range(len(words))]
@@ -306,6 +306,14 @@ def test_repeated_lines(docs, no_docs):
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_lines_of_one_word(spark):
+    """Made-up texts: a short line, and a passage in a script without spaces."""
+    passage = "今天天气很好我们一起去公园散步吧"
+    rows = [(1, f"Menu\n{passage}", 0, "", ""), (2, f"Menu\n\n{passage}\nnew", 0, "", ""), (3, "Read more\nRead more", 0, "", "")]
+    cleaned = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert [r["text"] for r in cleaned] == [rows[0][1], "\nnew", "Read more"]
+
+
 def test_archives_round_trip(spark):
     pages = [(3, "http://a/", "x" * 5000), (9, None, "x" * 5000), (-4, "u v", "x" * 5000), (5, "", None), (6, "b", ""), (7, "c", "é\r\n\r\n" * 900)]
     rows = spark.createDataFrame([(*p, "z") for p in pages], "page_id long, url string, html string, digest string").repartition(2)
