@@ -1,9 +1,11 @@
 """Group documents whose sets of word n-grams have a high Jaccard similarity.
 
-The overlaps of all documents are the product of the sparse document by n-gram
-matrix with its transpose. Nearly all of it is below the threshold, and the
-bounds below tell which rows, columns and pairs to leave out. They follow from
-the sets' sizes and are exact: no pair that qualifies is lost.
+Comparing all documents with each other is avoided by a filtered join: bounds
+tell which documents, n-grams and pairs can't reach the threshold, and only for
+the remaining pairs are the whole sets intersected. The bounds follow from the
+sets' sizes and are exact: no pair that qualifies is lost.
+
+In the steps below, documents are rows and n-grams are columns.
 
 Let t be the threshold. A document with n n-grams shares at least t * n of them
 with each partner, so at most (1 - t) * n are its own alone.
@@ -11,7 +13,7 @@ with each partner, so at most (1 - t) * n are its own alone.
 1. Rows. Over the block of columns that a range of hashes selects, count the
    n-grams that only one document has. A document with over (1 - t) * n of
    these has no partner. Most documents end here.
-2. Equal sets become one row, so that groups of copies don't grow the product.
+2. Equal sets become one row, so that groups of copies don't add pairs.
 3. Columns. Partners share one of the n - t * n + 1 rarest n-grams of either,
    so only these columns form candidate pairs, and only between documents of
    similar size.
