@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats.llm import (
+    chunk_codec,
     compression_classifier,
     decontamination,
     domain_scores,
@@ -118,3 +119,15 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.coalesce("repeated_lines", F.array().cast("array<int>")).alias("repeated_lines"),
         F.octet_length(text).cast("long").alias("kept_bytes"), F.crc32(text).alias("kept_crc32"),
     )
+
+
+def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents, decode the ids again, and report the number of ids and digests of both."""
+    words = vocabulary()
+    encoded = chunk_codec.encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), words)
+    both = chunk_codec.decode_tokens(encoded.select("doc_id", "tokens"), words)
+    return both.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )

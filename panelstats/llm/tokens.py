@@ -9,6 +9,7 @@ text's ids are those of its words and marks in order.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ _ALNUM = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmn
 _MARK = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'))
 
 #: White space other than the above, on which the vocabulary's split pattern
-#: has rules of its own. Texts that hold any are encoded whole.
+#: has rules of its own. Texts that hold any, or an added token, are encoded whole.
 _RARE_SPACE = "[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 #: How byte-level vocabularies spell bytes: printable Latin-1 characters stand
@@ -50,14 +51,22 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class TextEncoder:
-    """Texts to token ids. Special tokens' strings in a text are ordinary text."""
+    """Texts to token ids, as the tokenizers library gives them without truncation and padding.
 
-    def __init__(self, vocabulary: bytes, cached_words: int = 400_000):
+    Where a text spells a special token, it gets that token's id, or with
+    `plain_specials` the ids of ordinary text.
+    """
+
+    def __init__(self, vocabulary: bytes, plain_specials: bool = False, cached_words: int = 150_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain_specials
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._encoded_whole = "|".join([_RARE_SPACE, *map(re.escape, added)])
         self._model = self._tokenizer.model
         self._words: dict[bytes, bytes] = {}
         self._most = cached_words
@@ -85,7 +94,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = pc.match_substring_regex(texts, _RARE_SPACE)
+        whole = pc.match_substring_regex(texts, self._encoded_whole)
         words, ends = _split(pc.if_else(whole, "", texts))
         distinct = words.dictionary_encode()
         known = pa.array(self._word_ids(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
@@ -98,10 +107,10 @@ class TextEncoder:
         return found
 
 
-@lru_cache(maxsize=2)
-def encoder(vocabulary: bytes) -> TextEncoder:
+@lru_cache(maxsize=1)
+def encoder(vocabulary: bytes, plain_specials: bool = False) -> TextEncoder:
     """The worker's encoder for a vocabulary, kept between tasks."""
-    return TextEncoder(vocabulary)
+    return TextEncoder(vocabulary, plain_specials)
 
 
 def slices(rows: int, size: int = 256):

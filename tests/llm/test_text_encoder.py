@@ -20,14 +20,15 @@ def vocabulary() -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_bytes()
 
 
+@pytest.mark.parametrize("plain_specials", [False, True])
 @pytest.mark.parametrize("cached_words", [0, 10, 400_000])
-def test_ids_equal_those_of_whole_texts(vocabulary, cached_words):
+def test_ids_equal_those_of_whole_texts(vocabulary, cached_words, plain_specials):
     choose = random.Random(7)
     texts = ["".join(choose.choices(PARTS, k=choose.randrange(25))) for _ in range(5000)] + [None, "", "a" * 5000]
     library = Tokenizer.from_buffer(vocabulary)
-    library.encode_special_tokens = True
+    library.encode_special_tokens = plain_specials
     expected = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert TextEncoder(vocabulary, cached_words).encode(pa.array(texts)) == expected
+    assert TextEncoder(vocabulary, plain_specials, cached_words).encode(pa.array(texts)) == expected
 
 
 def test_slices_and_empty_columns(vocabulary):
@@ -36,3 +37,9 @@ def test_slices_and_empty_columns(vocabulary):
     assert encode(texts.slice(1, 3)) == encode(texts)[1:]
     assert encode(pa.array([], pa.string())) == []
     assert encode(pa.array([None, ""], pa.string())) == [b"", b""]
+
+
+def test_special_tokens_in_texts(vocabulary):
+    texts = pa.array(["a <|endoftext|> b"])
+    assert np.frombuffer(TextEncoder(vocabulary).encode(texts)[0], "<u4").tolist() == [64, 220, 50256, 275]
+    assert 50256 not in np.frombuffer(TextEncoder(vocabulary, plain_specials=True).encode(texts)[0], "<u4")
