@@ -22,11 +22,12 @@ from panelstats.llm import (
     packing,
     quality_rules,
     similarity_join,
+    token_alignment,
     token_table,
     url_filter,
     warc,
 )
-from panelstats.sources.storage import run_folder
+from panelstats.sources.storage import materialize, run_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -131,3 +132,14 @@ def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers over all documents, and report groups and links with how common the links are."""
+    docs = table(spark, data_dir, "documents")
+    aligned = token_alignment.align_tokens(docs, vocabulary(), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "token_alignment")
+    return token_alignment.score_links(stored, token_alignment.count_links(stored)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -34,23 +34,74 @@ _SPELLING = {byte: 256 + i for i, byte in enumerate([*range(0x21), *range(0x7F,
 ID_TYPE = np.dtype("<u4")
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the white space before it, and the number of words up to each text's end."""
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    if bounds[0] == bounds[-1]:
-        return pa.array([], pa.large_binary()), np.zeros(len(texts), np.int64)
-    values = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-    begins = np.zeros(len(values) + 1, bool)
-    begins[1:-1] = (_SPACE[values[1:]] & ~_SPACE[values[:-1]]) | (_MARK[values[1:]] & _ALNUM[values[:-1]])
-    begins[bounds] = True
-    edges = np.flatnonzero(begins)
-    words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(values)])
-    return words, np.searchsorted(edges, bounds[1:])
-
-
-class TextEncoder:
+class WordEncoder:
+    """Encodes each distinct word of a batch once, for vocabularies that never merge across the begin of a word.
+
+    Subclasses say where words begin and encode them. Words stay in a cache of
+    bounded size.
+    """
+
+    #: Texts that match this pattern are encoded whole.
+    encoded_whole = ""
+
+    def __init__(self, cached_words: int = 150_000):
+        self._words: dict[bytes, bytes] = {}
+        self._most = cached_words
+
+    def begins_word(self, before: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """Whether a word begins with `byte` when it follows `before`."""
+        raise NotImplementedError
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        raise NotImplementedError
+
+    def encode_text(self, text: bytes) -> bytes:
+        raise NotImplementedError
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and the number of words up to each text's end."""
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        if bounds[0] == bounds[-1]:
+            return pa.array([], pa.large_binary()), np.zeros(len(texts), np.int64)
+        values = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+        bounds = bounds - bounds[0]
+        begins = np.zeros(len(values) + 1, bool)
+        begins[1:-1] = self.begins_word(values[:-1], values[1:])
+        begins[bounds] = True
+        edges = np.flatnonzero(begins)
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(values)])
+        return words, np.searchsorted(edges, bounds[1:])
+
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self._words.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self.encode_words([words[i] for i in new])):
+            found[i] = ids
+            if len(self._words) < self._most:
+                self._words[words[i]] = ids
+        return found
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for a null."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = []
+        if self.encoded_whole:
+            matches = pc.match_substring_regex(texts, self.encoded_whole)
+            whole, given, texts = np.flatnonzero(matches), texts, pc.if_else(matches, "", texts)
+        words, ends = self._split(texts)
+        distinct = words.dictionary_encode()
+        known = pa.array(self._word_ids(distinct.dictionary.to_pylist()), pa.large_binary())
+        _, offsets, ids = known.take(distinct.indices).buffers()
+        stops = np.frombuffer(offsets, np.int64)[ends] if len(words) else ends
+        ids = memoryview(ids or b"")
+        found = [bytes(ids[a:b]) for a, b in zip([0, *stops[:-1]], stops)]
+        for row in whole:
+            found[row] = self.encode_text(given[int(row)].as_py().encode())
+        return found
+
+
+class TextEncoder(WordEncoder):
     """Texts to token ids, as the tokenizers library gives them without truncation and padding.
 
     Where a text spells a special token, it gets that token's id, or with
@@ -58,6 +109,7 @@ class TextEncoder:
     """
 
     def __init__(self, vocabulary: bytes, plain_specials: bool = False, cached_words: int = 150_000):
+        super().__init__(cached_words)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -66,45 +118,25 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = plain_specials
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._encoded_whole = "|".join([_RARE_SPACE, *map(re.escape, added)])
+        self.encoded_whole = "|".join([_RARE_SPACE, *map(re.escape, added)])
         self._model = self._tokenizer.model
-        self._words: dict[bytes, bytes] = {}
-        self._most = cached_words
 
-    def _encode(self, text: bytes) -> bytes:
+    def begins_word(self, before: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        return (_SPACE[byte] & ~_SPACE[before]) | (_MARK[byte] & _ALNUM[before])
+
+    def encode_text(self, text: bytes) -> bytes:
         return array("I", self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids).tobytes()
 
     def _encode_word(self, word: bytes) -> bytes:
-        """As `_encode`, but a word of Latin letters alone, which no pattern splits, goes straight to the merges."""
+        """As `encode_text`, but a word of Latin letters alone, which no pattern splits, goes straight to the merges."""
         text = word.decode()
         letters = text.removeprefix(" ")
         if not letters.isalpha() or max(letters) >= "\u0250":
-            return self._encode(word)
+            return self.encode_text(word)
         return array("I", [t.id for t in self._model.tokenize(word.decode("latin-1").translate(_SPELLING))]).tobytes()
 
-    def _word_ids(self, words: np.ndarray) -> list[bytes]:
-        ids = list(map(self._words.get, words))
-        for i, known in enumerate(ids):
-            if known is None:
-                ids[i] = self._encode_word(words[i])
-                if len(self._words) < self._most:
-                    self._words[words[i]] = ids[i]
-        return ids
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; none for a null."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = pc.match_substring_regex(texts, self._encoded_whole)
-        words, ends = _split(pc.if_else(whole, "", texts))
-        distinct = words.dictionary_encode()
-        known = pa.array(self._word_ids(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        _, offsets, ids = known.take(distinct.indices).buffers()
-        stops = np.frombuffer(offsets, np.int64)[ends] if len(words) else ends
-        ids = memoryview(ids or b"")
-        found = [bytes(ids[a:b]) for a, b in zip([0, *stops[:-1]], stops)]
-        for row in np.flatnonzero(whole):
-            found[row] = self._encode(texts[int(row)].as_py().encode())
-        return found
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        return list(map(self._encode_word, words))
 
 
 @lru_cache(maxsize=1)
