@@ -18,6 +18,7 @@ from panelstats.llm import (
     compression_classifier,
     decontamination,
     domain_scores,
+    lexical_search,
     line_dedup,
     packing,
     quality_rules,
@@ -143,3 +144,9 @@ def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_alignment.score_links(stored, token_alignment.count_links(stored)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by weighted terms."""
+    docs = table(spark, data_dir, "documents")
+    return lexical_search.search(docs, lexical_search.build_index(docs), table(spark, data_dir, "benchmark"), count=50)
