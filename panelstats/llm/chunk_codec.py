@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from panelstats.llm.tokens import TextEncoder
@@ -33,6 +34,9 @@ MEAN_CHUNK = 512
 #: The store of encoded chunks is emptied when keys and ids exceed this.
 STORE_BYTES = 32 << 20
 
+#: Texts are encoded in runs of about this many bytes.
+RUN_BYTES = 1 << 20
+
 _BASE = 0x9E3779B97F4A7C13
 _UNBASE = pow(_BASE, -1, 1 << 64)
 
@@ -116,7 +120,7 @@ class ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The ids of the texts as lists of 32-bit integers, a few texts at a time; an empty list for a null."""
-        for begin, end, data, ends in runs(texts):
+        for begin, end, data, ends in runs(texts, RUN_BYTES):
             # Each text is followed by a line feed that isn't its own.
             own = np.ones(len(data), bool)
             own[ends - 1] = False
@@ -176,9 +180,21 @@ def decode_tokens(table: DataFrame, vocabulary: bytes) -> DataFrame:
     """
 
     def decode(lists: pa.Array) -> Iterator[pa.Array]:
-        spelled = token_bytes(vocabulary)
+        spelled = _spelled(vocabulary)
         for begin in range(0, len(lists), 256):
-            part = [b"".join([spelled[i] for i in ids or ()]) for ids in lists.slice(begin, 256).to_pylist()]
-            yield pa.array([text.decode("utf-8", "replace") for text in part], pa.string())
+            part = lists.slice(begin, 256)
+            sizes = np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy())
+            _, offsets, data = spelled.take(part.flatten()).buffers()
+            ends = np.frombuffer(offsets, np.int64)[np.concatenate([[0], sizes])] if data else np.zeros(len(part) + 1, np.int64)
+            texts = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends), data or pa.py_buffer(b"")])
+            try:
+                yield texts.cast(pa.large_string()).cast(pa.string())
+            except pa.ArrowInvalid:
+                yield pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
 
     return _add_column(table, "tokens", "decoded", "string", decode)
+
+
+@lru_cache(maxsize=1)
+def _spelled(vocabulary: bytes) -> pa.Array:
+    return pa.array(token_bytes(vocabulary), pa.large_binary())

@@ -55,3 +55,10 @@ def test_tables_keep_rows_and_other_columns(spark, vocabulary):
     found = sorted((row.doc_id or 0, row.text or "", row.decoded) for row in both.collect())
     assert found == [(0, "", ""), (1, "one two", "one two"), (1, "one two", "one two"), (2, "", "")]
     assert chunk_codec.encode_texts(docs.limit(0), vocabulary).count() == 0
+
+
+def test_ids_that_split_a_character(spark, vocabulary):
+    half = Tokenizer.from_buffer(vocabulary).encode("字").ids[:1]
+    table = spark.createDataFrame([(1, half), (2, None), (3, []), (4, [64, 50256])], "doc_id long, tokens array<int>")
+    decoded = chunk_codec.decode_tokens(table, vocabulary).orderBy("doc_id").collect()
+    assert [row.decoded for row in decoded] == [Tokenizer.from_buffer(vocabulary).decode(half), "", "", "a<|endoftext|>"]
