@@ -132,7 +132,7 @@ class ChunkEncoder:
             pieces = pa.Array.from_buffers(
                 pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]
             ).dictionary_encode()
-            known = pa.array(self._ids(pieces.dictionary.to_pylist()), pa.large_binary())
+            known = pa.array(self._ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
             _, stops, ids = known.take(pieces.indices).buffers()
             stops = np.frombuffer(stops, np.int64)[np.searchsorted(edges, bounds)] // 4
             yield pa.ListArray.from_arrays(pa.array(stops.astype(np.int32)), pa.array(np.frombuffer(ids, np.int32)[: stops[-1]]))

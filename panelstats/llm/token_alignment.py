@@ -20,6 +20,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.llm.tokens import ID_TYPE, TextEncoder, WordEncoder, slices
+from panelstats.llm.tokens import TextEncoder, WordEncoder, slices
 from panelstats.llm.vocabularies import token_bytes
 
 _SPACE_MARK = "▁"
 
+#: Rows whose links are counted or looked up together.
+ROWS_AT_ONCE = 1000
+
 
 class PieceEncoder(WordEncoder):
     """Texts to the ids of a sentencepiece model, which puts a space before each text.
@@ -84,26 +88,33 @@ def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
 class _Aligner:
     def __init__(self, vocabulary: bytes, model: bytes):
         self._a, self._b = TextEncoder(vocabulary, plain_specials=True), PieceEncoder(model)
-        a_bytes = token_bytes(vocabulary)
-        self._b_bytes = self._b.pieces
-        self._a_sizes = np.array(list(map(len, a_bytes)))
-        self._b_sizes = np.array(list(map(len, self._b_bytes)))
-        #: Each id's decimal digits, followed by each of the marks that may come behind it.
-        self._spelled = [f"{i}{mark}".encode() for n in (len(a_bytes), len(self._b_bytes)) for i in range(n) for mark in ",|;"]
-
-    def _same_bytes(self, texts: list[bytes], ids: list[bytes]) -> list[bool]:
-        pieces = self._b_bytes
-        return [b"".join([pieces[i] for i in np.frombuffer(found, ID_TYPE).tolist()]) == text for text, found in zip(texts, ids)]
+        self._a_sizes = np.array(list(map(len, token_bytes(vocabulary))))
+        self._b_sizes = np.array(list(map(len, self._b.pieces)))
+        self._b_bytes = pa.array(self._b.pieces, pa.large_binary())
+        #: Each id's decimal digits with each of the marks that may come behind it, for A, then for B.
+        sizes = len(self._a_sizes), len(self._b_sizes)
+        self._spelled = pa.array([f"{i}{mark}" for n in sizes for i in range(n) for mark in ",|;"], pa.large_string())
+
+    def _spelled_alike(self, texts: pa.Array, b: np.ndarray, b_bounds: np.ndarray) -> np.ndarray:
+        """Which texts are the bytes of their tokens of B."""
+        _, ends, found = self._b_bytes.take(pa.array(b)).buffers()
+        _, offsets, given = texts.buffers()
+        if found is None or given is None:
+            return np.zeros(len(texts), bool)
+        found_bounds = np.frombuffer(ends, np.int64)[b_bounds]
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        found, given = memoryview(found), memoryview(given)
+        return np.array([found[a:b] == given[c:d] for (a, b), (c, d) in zip(pairwise(found_bounds), pairwise(bounds))], bool)
 
     def align(self, column: pa.Array) -> list[pa.Array]:
         """n_a, n_b, n_groups, groups and the linked ids of each text."""
         texts = pc.replace_substring_regex(pc.fill_null(column.cast(pa.large_string()), ""), r"(?s)^(.)", r" \1", max_replacements=1)
-        a_ids, b_ids = self._a.encode(texts), self._b.encode(texts)
-        same = self._same_bytes(texts.cast(pa.large_binary()).to_pylist(), b_ids)
-        a_ids = [ids if ok else b"" for ids, ok in zip(a_ids, same)]
-        b_ids = [ids if ok else b"" for ids, ok in zip(b_ids, same)]
-        n_a, n_b = (np.array([len(ids) // 4 for ids in side]) for side in (a_ids, b_ids))
-        a, b = (np.frombuffer(b"".join(side), ID_TYPE).astype(np.int64) for side in (a_ids, b_ids))
+        (a, a_bounds), (b, b_bounds) = self._a.encode_flat(texts), self._b.encode_flat(texts)
+        alike = self._spelled_alike(texts, b, b_bounds)
+        n_a, n_b = np.diff(a_bounds), np.diff(b_bounds)
+        if not alike.all():
+            a, b = a[np.repeat(alike, n_a)], b[np.repeat(alike, n_b)]
+            n_a, n_b = n_a * alike, n_b * alike
         if not len(a):
             empty = pa.array([[]] * len(column), pa.list_(pa.int32()))
             none = pa.array(np.zeros(len(column), np.int64))
@@ -117,13 +128,14 @@ class _Aligner:
 
         # Tokens in reading order: group by group, A before B.
         order = np.argsort(2 * last + (np.arange(len(last)) >= len(a)), kind="stable")
-        mark = np.zeros(len(last), np.int64)
-        mark[final_a], mark[final_b + len(a)] = 1, 2
-        spelled = (np.concatenate([a, b + len(self._a_sizes)]) * 3 + mark)[order]
-        stops = np.cumsum(n_a + n_b)
-        groups = [b"".join([self._spelled[i] for i in spelled[begin:end].tolist()])[:-1] for begin, end in zip(stops - n_a - n_b, stops)]
+        spelled = 3 * np.concatenate([a, b + len(self._a_sizes)]).astype(np.int64)
+        spelled[final_a] += 1
+        spelled[final_b + len(a)] += 2
+        _, ends, data = self._spelled.take(pa.array(spelled[order])).buffers()
+        bounds = np.frombuffer(ends, np.int64)[np.concatenate([[0], np.cumsum(n_a + n_b)])]
+        groups = pa.Array.from_buffers(pa.large_string(), len(column), [None, pa.py_buffer(bounds), data])
         return [
-            pa.array(n_a), pa.array(n_b), pa.array(np.diff(group_ends, prepend=0)), pa.array(groups, pa.binary()).cast(pa.string()),
+            pa.array(n_a), pa.array(n_b), pa.array(np.diff(group_ends, prepend=0)), pc.ascii_rtrim(groups, ";").cast(pa.string()),
             pa.ListArray.from_arrays(offsets, pa.array(a[final_a].astype(np.int32))),
             pa.ListArray.from_arrays(offsets, pa.array(b[final_b].astype(np.int32))),
         ]
@@ -186,9 +198,9 @@ def count_links(aligned: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = counts = np.zeros(0, np.int64)
         for batch in batches:
-            new = _pairs(batch)
-            new, n = _distinct(new, np.ones(len(new), np.int64))
-            pairs, counts = _distinct(np.concatenate([pairs, new]), np.concatenate([counts, n]))
+            for begin, end in slices(batch.num_rows, ROWS_AT_ONCE):
+                new = _pairs(batch.slice(begin, end - begin))
+                pairs, counts = _distinct(np.concatenate([pairs, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
     parts = aligned.select("link_a", "link_b").mapInArrow(count, "pair long, n long")
@@ -217,15 +229,16 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = known.value
         for batch in batches:
-            at = np.searchsorted(pairs, _pairs(batch))
-            sizes = pc.list_value_length(batch.column("link_a")).to_numpy()
-            ends = np.cumsum(sizes)
-            sums = [np.diff(np.concatenate([[0], np.cumsum(values[at])])[np.concatenate([[0], ends])]) for values in (best, n)]
-            columns = [batch.column(f.name) for f in kept]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, *(pa.array(values.astype(np.int64)) for values in (sizes, *sums))],
-                [*(f.name for f in kept), "n_links", "n_best", "count_sum"],
-            )
+            for begin, end in slices(batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(begin, end - begin)
+                at = np.searchsorted(pairs, _pairs(part))
+                sizes = pc.list_value_length(part.column("link_a")).to_numpy().astype(np.int64)
+                bounds = np.concatenate([[0], np.cumsum(sizes)])
+                sums = [np.diff(np.concatenate([[0], np.cumsum(values[at])])[bounds]) for values in (best, n)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(f.name) for f in kept), *map(pa.array, (sizes, *sums))],
+                    [*(f.name for f in kept), "n_links", "n_best", "count_sum"],
+                )
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
     return aligned.mapInArrow(score, f"{schema}, n_links long, n_best long, count_sum long")

@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -82,23 +83,32 @@ class WordEncoder:
                 self._words[words[i]] = ids
         return found
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; none for a null."""
+    def encode_flat(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's begin, with the end of the last; none for a null."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = []
         if self.encoded_whole:
             matches = pc.match_substring_regex(texts, self.encoded_whole)
-            whole, given, texts = np.flatnonzero(matches), texts, pc.if_else(matches, "", texts)
+            whole = np.flatnonzero(matches)
+            if len(whole):
+                given, texts = texts, pc.if_else(matches, "", texts)
         words, ends = self._split(texts)
         distinct = words.dictionary_encode()
-        known = pa.array(self._word_ids(distinct.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, ids = known.take(distinct.indices).buffers()
-        stops = np.frombuffer(offsets, np.int64)[ends] if len(words) else ends
-        ids = memoryview(ids or b"")
-        found = [bytes(ids[a:b]) for a, b in zip([0, *stops[:-1]], stops)]
-        for row in whole:
-            found[row] = self.encode_text(given[int(row)].as_py().encode())
-        return found
+        known = pa.array(self._word_ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        _, offsets, data = known.take(distinct.indices).buffers()
+        ids = np.frombuffer(data or b"", ID_TYPE)
+        bounds = np.concatenate([[0], np.frombuffer(offsets, np.int64)[ends] // 4 if len(words) else ends])
+        if len(whole):
+            parts = np.split(ids[: bounds[-1]], bounds[1:-1])
+            for row in whole:
+                parts[row] = np.frombuffer(self.encode_text(given[int(row)].as_py().encode()), ID_TYPE)
+            ids, bounds = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+        return ids[: bounds[-1]], bounds
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for a null."""
+        ids, bounds = self.encode_flat(texts)
+        return [ids[a:b].tobytes() for a, b in pairwise(bounds.tolist())]
 
 
 class TextEncoder(WordEncoder):
