@@ -24,11 +24,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from panelstats.llm.sides import small_side
 from panelstats.llm.wordhash import WordHasher, mix, runs
@@ -210,15 +208,10 @@ def find_repeated_lines(docs: DataFrame, least_equal: int = 1, least_similar: in
     return repeats.groupBy("doc_id").agg(F.array_sort(F.collect_list("line")).alias("repeated_lines"))
 
 
-@F.pandas_udf(StringType())
-def _drop_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
-    out = []
-    for text, numbers in zip(texts, dropped):
-        if text is not None and numbers is not None:
-            gone = set(numbers.tolist())
-            text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-        out.append(text)
-    return pd.Series(out, dtype=object)
+def _without_lines(text: str, dropped: str) -> Column:
+    """The column `text` without the lines whose numbers the array `dropped` holds."""
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(dropped, i))
+    return F.array_join(kept, "\n")
 
 
 def remove_repeated_lines(docs: DataFrame, least_equal: int = 1, least_similar: int = 10) -> DataFrame:
@@ -231,5 +224,5 @@ def remove_repeated_lines(docs: DataFrame, least_equal: int = 1, least_similar:
     found = find_repeated_lines(docs, least_equal, least_similar)
     kept = [c for c in docs.columns if c != "repeated_lines"]
     joined = docs.select(*kept).join(found, "doc_id", "left")
-    text = F.when(F.col("repeated_lines").isNull(), F.col("text")).otherwise(_drop_lines("text", "repeated_lines"))
+    text = F.when(F.col("repeated_lines").isNull(), F.col("text")).otherwise(_without_lines("text", "repeated_lines"))
     return joined.select(*(text.alias("text") if c == "text" else c for c in kept), "repeated_lines")
