@@ -8,6 +8,8 @@ document that the one before kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,35 +19,57 @@ from panelstats.llm.sides import small_side
 from panelstats.sources.storage import materialize
 
 
-def _leave_out(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents without those in `ids`, a column doc_id; only the ids travel where they are few."""
-    gone = small_side(materialize(ids.select(F.col("doc_id").alias("gone")), "pipeline_rejected"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+def _free_name(docs: DataFrame, name: str) -> str:
+    """`name`, or the like if a column has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def _leave_out(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`docs` without the rows that `find` returns.
+
+    Rows are told apart by a number of their own, which `find` sees as doc_id
+    beside the text. Rows with equal or null ids are thus judged one by one, and
+    columns of any name stay.
+    """
+    row = _free_name(docs, "row")
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "pipeline_rows")
+    found = find(numbered.select(F.col(row).alias("doc_id"), "text"))
+    gone = small_side(materialize(found.select(F.col("doc_id").alias(row)), "pipeline_rejected"))
+    return numbered.join(gone, row, "left_anti").select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that the voting quality rules reject."""
-    return _leave_out(docs, quality_rules.judge(docs).where(~F.col("kept")))
+    """Leave out documents that the voting quality rules reject; null and short texts are among them."""
+    return _leave_out(docs, lambda texts: quality_rules.judge(texts).where(~F.col("kept")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier line, and documents of which nothing else is left."""
-    cleaned = line_dedup.remove_repeated_lines(docs)
+    """Remove lines that repeat an earlier line, and documents of which nothing else is left.
+
+    Rows of the same doc_id count as one document. Rows without an id keep all
+    their lines, and texts without repeats stay as they are, null or empty too.
+    """
+    own = _free_name(docs, "own_repeated_lines")
+    cleaned = line_dedup.remove_repeated_lines(docs.withColumnRenamed("repeated_lines", own))
     left = cleaned.where(F.col("repeated_lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+        new = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        left = left.withColumn("n_chars", F.when(F.col("repeated_lines").isNull(), F.col("n_chars")).otherwise(new))
+    return left.drop("repeated_lines").withColumnRenamed(own, "repeated_lines").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word shingles, keep the one with the smallest id."""
-    return _leave_out(docs, similarity_join.group_similar(docs, size=5, percent=80).where("doc_id != component_id"))
+    """Of documents that share 80 % of their five-word shingles, keep one; texts without words all stay."""
+    return _leave_out(docs, lambda texts: similarity_join.group_similar(texts, size=5, percent=80).where("doc_id != component_id"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
-    found = decontamination.find_contamination(docs, table(spark, data_dir, "benchmark"), size=10)
-    return _leave_out(docs, found.where("contaminated"))
+    items = table(spark, data_dir, "benchmark")
+    return _leave_out(docs, lambda texts: decontamination.find_contamination(texts, items, size=10).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
