@@ -30,15 +30,24 @@ def _free_name(docs: DataFrame, name: str) -> str:
 def _leave_out(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """`docs` without the rows that `find` returns.
 
-    Rows are told apart by a number of their own, which `find` sees as doc_id
-    beside the text. Rows with equal or null ids are thus judged one by one, and
-    columns of any name stay.
+    Rows are told apart by a 64-bit hash of id and text, which `find` sees as
+    doc_id beside the text. Rows with equal or null ids but different texts are
+    thus judged one by one, and columns of any name stay.
     """
     row = _free_name(docs, "row")
-    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "pipeline_rows")
-    found = find(numbered.select(F.col(row).alias("doc_id"), "text"))
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    found = find(keyed.select(F.col(row).alias("doc_id"), "text"))
     gone = small_side(materialize(found.select(F.col("doc_id").alias(row)), "pipeline_rejected"))
-    return numbered.join(gone, row, "left_anti").select(*docs.columns)
+    return keyed.join(gone, row, "left_anti").select(*docs.columns)
+
+
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row of each doc_id and text. Only rows that occur again are shuffled."""
+    row = _free_name(docs, "row")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    again = small_side(materialize(keyed.groupBy(row).count().where("count > 1").select(row), "pipeline_repeated_rows"))
+    once = keyed.join(again, row, "left_semi").dropDuplicates([row])
+    return keyed.join(again, row, "left_anti").unionByName(once).select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,7 +71,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word shingles, keep one; texts without words all stay."""
+    """Of documents that share 80 % of their five-word shingles, keep one.
+
+    Texts without words have no copies, but of rows with equal id and text one stays.
+    """
+    docs = _without_repeated_rows(docs)
     return _leave_out(docs, lambda texts: similarity_join.group_similar(texts, size=5, percent=80).where("doc_id != component_id"))
 
 
