@@ -140,3 +140,20 @@ def percent_of_peak_series(overview: DataFrame) -> DataFrame:
     }
     renamed = overview.select("month", *[F.col(c).alias(label) for c, label in names.items()])
     return renamed.unpivot("month", list(names.values()), "metric", "pct")
+
+
+#: Measures compared with the same month a year earlier.
+YEARLY_MEASURES: tuple[str, ...] = ("sch_hrs", "sys_hrs", "sys_aft_hrs", "sys_ib_hrs", "msg_all")
+
+
+def year_over_year(panel: DataFrame) -> DataFrame:
+    """Per month the providers and workload totals, and each one's ratio to the same month a year earlier.
+
+    A ratio is null if the panel lacks the earlier month or its value is 0. The
+    window sees one row per month.
+    """
+    names = ("providers", *YEARLY_MEASURES)
+    months = panel.groupBy("month").agg(F.count_distinct("id").alias("providers"), *[total(m).alias(m) for m in YEARLY_MEASURES])
+    number = 12 * F.year("month") + F.month("month")
+    year_before = Window.orderBy(number).rangeBetween(-12, -12)
+    return months.select("month", *names, *[div(m, F.max(m).over(year_before)).alias(f"{m}_ratio") for m in names])

@@ -148,6 +148,22 @@ def pivot_periods(
     return grouped.select(*GROUP_KEYS, "first_seen", F.inline(periods))
 
 
+def pivot_months(extract: DataFrame) -> DataFrame:
+    """As `pivot_periods`, for rows that carry their own `periods` (month and value).
+
+    Duplicates are settled month by month: the first row that covers a month
+    counts, blank or not. A later delivery of other months changes nothing.
+    """
+    rows = with_keys(extract).where(F.col("metric_key").isin(list(catalog.METRIC_MEASURES)))
+    cells = rows.select(*GROUP_KEYS, "metric_key", "sheet_ord", "file_name", "row_no", F.posexplode("periods").alias("place", "period"))
+    order = F.struct("sheet_ord", "file_name", "row_no", "place")
+    measures = [
+        F.min_by(null_nan("period.value"), F.when(F.col("metric_key").isin(keys), order)).alias(measure)
+        for measure, keys in _measure_keys(catalog.METRIC_MEASURES).items()
+    ]
+    return cells.groupBy(*GROUP_KEYS, F.col("period.month").alias("month")).agg(*measures)
+
+
 def _sum(cols: Iterable[str]) -> Column:
     cols = list(cols)
     out = F.col(cols[0])

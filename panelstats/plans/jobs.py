@@ -21,7 +21,7 @@ from panelstats.operators import approx, coverage, departments, effort, enrich,
 from panelstats.operators import providers, quality, report, summary
 from panelstats.operators import panel as panel_ops
 from panelstats.sources import extract as ex
-from panelstats.sources import storage
+from panelstats.sources import storage, workbooks
 from panelstats.streaming import incremental
 
 
@@ -248,6 +248,17 @@ def provider_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.provider_roles(_extract(spark, data_dir))
 
 
+def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw extract of all delivered workbooks, with each row's place in them."""
+    return workbooks.scan_workbooks(spark.read.parquet(ex.table_path(data_dir, "workbooks")))
+
+
+def year_over_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly workload from the delivered workbooks, against the same month a year earlier."""
+    rows = panel_ops.pivot_months(workbook_rows(spark, data_dir)).where(F.col("sch_days").isNotNull())
+    return monthly.year_over_year(panel_ops.derive_measures(rows))
+
+
 # Departments and sites.
 
 

@@ -15,7 +15,9 @@ and the row's position in its sheet.
 
 from __future__ import annotations
 
+import datetime
 import io
+import itertools
 import posixpath
 import re
 import zipfile
@@ -23,9 +25,11 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelstats import catalog
 from panelstats.sources import extract as ex
@@ -218,3 +222,83 @@ def scan_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
         "sheet_row",
     )
     return typed.orderBy("source_file", "sheet_index", "sheet_row")
+
+
+# Deliveries whose headers name their periods.
+
+#: Columns beside the periods: header in the workbook and name in the extract.
+USAGE_HEADERS = {"DE_ID": "de_id", "Grouper": "grouper", "Login Dept": "login_dept", "Metric": "metric", "Delivered At": "delivered_at"}
+
+MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+# Days between the first days of the 1900 and the 1904 date system.
+DAYS_TO_1904 = 1462
+
+USAGE_SCHEMA = pa.schema(
+    [
+        ("file_name", pa.string()), ("sheet", pa.string()), ("sheet_ord", pa.int32()), ("row_no", pa.int64()),
+        *[(name, pa.string()) for name in USAGE_HEADERS.values()],
+        ("late_epoch", pa.bool_()), ("months", pa.list_(pa.date32())), ("cells", pa.list_(pa.string())),
+    ]
+)
+
+
+def header_month(header: str) -> datetime.date | None:
+    """The month that a period's header names ('24-07' or '24-Jul', in 20yy), or None for any other header."""
+    year, _, month = header.strip().partition("-")
+    if not re.fullmatch("[0-9]{2}", year):
+        return None
+    if month.lower() in MONTH_NAMES:
+        return datetime.date(2000 + int(year), MONTH_NAMES.index(month.lower()) + 1, 1)
+    return datetime.date(2000 + int(year), int(month), 1) if re.fullmatch("0[1-9]|1[0-2]", month) else None
+
+
+def usage_records(file_name: str, content: bytes) -> Iterator[dict]:
+    """The rows of a workbook's usage sheets as text, with the months of its headers beside the cells."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    shared = _shared_strings(book)
+    properties = ElementTree.fromstring(book.read("xl/workbook.xml")).find(_tag("workbookPr"))
+    late = properties is not None and properties.get("date1904") in ("1", "true")
+    for name, part in sheet_parts(book):
+        if name not in catalog.SHEETS:
+            continue
+        rows = sheet_rows(book, part, shared)
+        _, header = next(rows, (0, {}))
+        columns = {i: USAGE_HEADERS[text.strip()] for i, text in header.items() if text.strip() in USAGE_HEADERS}
+        months = {i: month for i, text in header.items() if (month := header_month(text))}
+        origin = {"file_name": file_name, "sheet": name, "sheet_ord": catalog.SHEETS.index(name), "late_epoch": late, "months": list(months.values())}
+        for row_no, cells in rows:
+            if cells:
+                yield {**origin, "row_no": row_no, "cells": [cells.get(i) for i in months], **{c: cells.get(i) for i, c in columns.items()}}
+
+
+def scan_workbooks(files: DataFrame) -> DataFrame:
+    """The raw extract of delivered workbooks, whatever periods they cover.
+
+    `files` has one row per workbook, with file_name and the file itself as
+    binary `content`. They are spread over tasks and parsed there. A row of the
+    result is a row of a sheet: its place (sheet, sheet_ord, file_name, row_no),
+    the extract's columns, and `periods`, an array of month and value in the order
+    of the headers. Blank cells and texts that aren't numbers have null values.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column("file_name"), batch.column("content")):
+                records = usage_records(name.as_py(), content.as_py())
+                while rows := list(itertools.islice(records, BATCH_ROWS)):
+                    yield pa.RecordBatch.from_pylist(rows, USAGE_SCHEMA)
+
+    spread = files.where("content is not null").select("file_name", "content").repartition("file_name")
+    parsed = spread.mapInArrow(parse, from_arrow_schema(USAGE_SCHEMA))
+    day = F.col("delivered_at").try_cast("double") + F.when(F.col("late_epoch"), DAYS_TO_1904).otherwise(0)
+    periods = F.transform(
+        F.arrays_zip("months", "cells"), lambda p: F.struct(p["months"].alias("month"), p["cells"].try_cast("double").alias("value"))
+    )
+    return parsed.select(
+        "sheet", "sheet_ord", "file_name", "row_no",
+        *[F.coalesce(F.col(c).try_cast(kind), F.col(c).try_cast("double").cast(kind)).alias(c) for c, kind in (("de_id", "long"), ("login_dept", "int"))],
+        "grouper", "metric",
+        F.timestamp_millis(F.round((day - EPOCH_SERIAL) * MILLIS_PER_DAY).cast("long")).alias("delivered_at"),
+        periods.alias("periods"),
+    )
