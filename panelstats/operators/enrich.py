@@ -46,6 +46,7 @@ def full_panel(panel: DataFrame) -> DataFrame:
     provider's `fte`; the row count is unchanged."""
     by_id = Window.partitionBy("id")
     rows = panel.join(_calendar_for_join(panel), "month", "left")
-    fte = div(F.sum("sch_hrs").over(by_id), F.sum("bsn_hrs").over(by_id))
+    scheduled = F.coalesce(F.sum("sch_hrs").over(by_id), F.lit(0.0))
+    fte = div(scheduled, F.sum("bsn_hrs").over(by_id))
     cols = [c for c in panel.columns]
     return rows.select(*cols, "prv_n", "bsn_days", fte.alias("fte"))

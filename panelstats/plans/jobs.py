@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from panelstats import catalog
 from panelstats.functions.labels import cohort
-from panelstats.operators import approx, coverage, departments, effort, enrich, inequality, inference, monthly
-from panelstats.operators import providers, quality, report, summary
+from panelstats.operators import approx, coverage, departments, effort, enrich, fixed_effects, inequality, inference, monthly
+from panelstats.operators import providers, quality, report, staffing, summary
 from panelstats.operators import panel as panel_ops
 from panelstats.sources import extract as ex
 from panelstats.sources import storage, workbooks
@@ -278,6 +278,14 @@ def site_role_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return departments.site_role_rollup(_panel(spark, data_dir), ex.read_departments(spark, data_dir))
 
 
+def cross_coverage_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staffing.cross_coverage_load(_panel(spark, data_dir))
+
+
+def workload_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staffing.workload_rebalancing(_panel(spark, data_dir))
+
+
 # Effort buckets.
 
 
@@ -309,6 +317,14 @@ def after_hours_fit_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.fit_band(fit)
 
 
+def after_hours_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After-hours hours that come with one more in-basket or scheduled hour of the same provider, apart from differences between months."""
+    terms = ["sys_ib_hrs", "sch_hrs"]
+    known = _fit_rows(spark, data_dir).dropna(subset=["sys_aft_hrs", *terms])
+    fit = fixed_effects.fit_with_constants(known, "sys_aft_hrs", terms, unit="id", period="month")
+    return fit.withColumnRenamed("units", "providers")
+
+
 def workload_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = list(catalog.PANEL_MEASURES) + ["prv_n", "bsn_days", "fte"]
     return inference.correlations(_full(spark, data_dir), measures)
@@ -391,20 +407,28 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Snapshots.
 
 
+SNAPSHOT_VIEWS = {"raw": "usage_extract", "clean": "workload_panel", "full": "workload_full_panel"}
+
+
 def export_snapshots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Save the raw extract, the panel (partitioned by month) and the full
     panel as typed Parquet snapshots below `target` (default: a snapshots
-    folder in the shared checkpoint directory), one new version each, and
-    return the row count of each."""
+    folder in the shared checkpoint directory), and return the row count of
+    each.
+
+    The catalog's views of SNAPSHOT_VIEWS show the new snapshots from then on,
+    so any tool that reads tables by name sees them instead of the earlier ones."""
     target = target or f"{storage.checkpoint_root(spark).rstrip('/')}/panelstats_snapshots"
     raw = ex.raw_extract(_extract(spark, data_dir))
     panel = _panel(spark, data_dir)
     clean = panel_ops.public_panel(panel)
     full = enrich.full_panel(clean).select(*catalog.FULL_PANEL_COLUMNS)
-    counts = []
+    saved = {}
     for name, df, part in (("raw", raw, None), ("clean", clean, "month"), ("full", full, None)):
-        saved = _write_read(df, storage.new_version(f"{target}/{name}"), part)
-        counts.append((name, saved.count()))
+        saved[name] = storage.new_version(f"{target}/{name}"), df.columns
+        _write_read(df, saved[name][0], part)
+    # Only when all are complete does a reader see any.
+    counts = [(name, storage.publish(spark, SNAPSHOT_VIEWS[name], *table).count()) for name, table in saved.items()]
     return spark.createDataFrame(counts, "name string, rows bigint")
 
 
@@ -484,3 +508,12 @@ def summary_table(spark: SparkSession, data_dir: str, csv_folder: str | None = N
     folder = csv_folder or f"{storage.run_folder(spark, 'summary_table')}/csv"
     report.write_csv(table, folder)
     return spark.read.option("header", True).csv(folder).select(*report.HEADER)
+
+
+def report_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.characteristics(_panel(spark, data_dir))
+
+
+def report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    panel = _panel(spark, data_dir)
+    return report.headlines(providers.cost_equivalents(panel), inequality.inbasket_gini(panel), providers.time_composition(panel))

@@ -159,7 +159,7 @@ cal AS (
   FROM panel GROUP BY month
 ),
 eff AS (
-  SELECT id, sum(p.sch_hrs) / NULLIF(sum(c.bsn_hrs), 0) AS fte
+  SELECT id, coalesce(sum(p.sch_hrs), 0) / NULLIF(sum(c.bsn_hrs), 0) AS fte
   FROM panel p JOIN cal c USING (month) GROUP BY id
 )
 SELECT p.*, c.prv_n, c.bsn_days, e.fte

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,12 +45,6 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder and read it back."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def new_version(base: str) -> str:
     """A new folder below `base` whose name sorts after every earlier one.
 
@@ -74,3 +69,13 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
                 names.append(child.getName())
     return f"{base.rstrip('/')}/{max(names)}" if names else None
+
+
+def publish(spark: SparkSession, name: str, path: str, columns: Iterable[str]) -> DataFrame:
+    """Let the catalog's view `name` show these columns of the Parquet table at `path`, in place of what it showed before.
+
+    Readers that ask the catalog get the new table from then on; those that have
+    begun to read the earlier one still find its files.
+    """
+    spark.sql(f"create or replace view `{name}` as select {', '.join(f'`{c}`' for c in columns)} from parquet.`{path}`")
+    return spark.table(name)
