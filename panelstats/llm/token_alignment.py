@@ -196,6 +196,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _aligner.cache_clear()  # the worker may still hold the encoders of the stage before
         pairs = counts = np.zeros(0, np.int64)
         for batch in batches:
             for begin, end in slices(batch.num_rows, ROWS_AT_ONCE):
@@ -227,6 +228,7 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     kept = [f for f in aligned.schema.fields if f.name not in ("link_a", "link_b")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _aligner.cache_clear()
         pairs, n, best = known.value
         for batch in batches:
             for begin, end in slices(batch.num_rows, ROWS_AT_ONCE):
