@@ -100,7 +100,7 @@ class ChunkEncoder:
     """Texts to token ids, as the tokenizers library gives them without truncation and padding."""
 
     def __init__(self, vocabulary: bytes, mean_chunk: int = MEAN_CHUNK, store_bytes: int = STORE_BYTES):
-        self._text_encoder = TextEncoder(vocabulary)
+        self._text_encoder = TextEncoder(vocabulary, cached_words=150_000)
         self._cutter = _Cutter(mean_chunk)
         self._store: dict[bytes, bytes] = {}
         self._stored, self._store_bytes = 0, store_bytes

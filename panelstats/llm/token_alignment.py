@@ -87,7 +87,7 @@ def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
 
 class _Aligner:
     def __init__(self, vocabulary: bytes, model: bytes):
-        self._a, self._b = TextEncoder(vocabulary, plain_specials=True), PieceEncoder(model)
+        self._a, self._b = TextEncoder(vocabulary, plain_specials=True, cached_words=150_000), PieceEncoder(model)
         self._a_sizes = np.array(list(map(len, token_bytes(vocabulary))))
         self._b_sizes = np.array(list(map(len, self._b.pieces)))
         self._b_bytes = pa.array(self._b.pieces, pa.large_binary())

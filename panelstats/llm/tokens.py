@@ -118,7 +118,7 @@ class TextEncoder(WordEncoder):
     `plain_specials` the ids of ordinary text.
     """
 
-    def __init__(self, vocabulary: bytes, plain_specials: bool = False, cached_words: int = 150_000):
+    def __init__(self, vocabulary: bytes, plain_specials: bool = False, cached_words: int = 400_000):
         super().__init__(cached_words)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
