@@ -43,31 +43,27 @@ def metric_catalog(extract: DataFrame) -> DataFrame:
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column of each table: position, type, rows, non-null
-    values and exact distinct non-null values."""
+    values and exact distinct non-null values.
+
+    Each column is scanned alone and counted per value first, so a value is
+    shuffled once per task at most, and no row is copied for other columns."""
     out = None
     for name, df in tables.items():
-        fields = df.schema.fields
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, f in enumerate(fields):
-            aggs.append(F.count(F.col(f.name)).alias(f"_nn{i}"))
-            aggs.append(F.count_distinct(F.col(f.name)).alias(f"_d{i}"))
-        wide = df.agg(*aggs)
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(name).alias("table_name"),
-                    F.lit(f.name).alias("column_name"),
-                    F.lit(i + 1).alias("position"),
-                    F.lit(f.dataType.simpleString()).alias("data_type"),
-                    F.col("_rows").cast("long").alias("rows"),
-                    F.col(f"_nn{i}").cast("long").alias("non_null"),
-                    F.col(f"_d{i}").cast("long").alias("distinct_values"),
-                )
-                for i, f in enumerate(fields)
-            ]
-        )
-        part = wide.select(F.inline(rows))
-        out = part if out is None else out.unionByName(part)
+        for position, f in enumerate(df.schema.fields, 1):
+            value = F.col(f"`{f.name}`")
+            per_value = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+            part = per_value.agg(
+                F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("rows"))), F.lit(0)).alias("non_null"),
+                F.count("value").alias("distinct_values"),
+            ).select(
+                F.lit(name).alias("table_name"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(position).alias("position"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                "rows", "non_null", "distinct_values",
+            )
+            out = part if out is None else out.unionByName(part)
     return out
 
 

@@ -458,7 +458,7 @@ def incremental_panel_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both sheets into the stored panel; returns the panel."""
     base = storage.run_folder(spark, "incremental_panel_load")
     incremental.run_stream(spark, data_dir, base)
-    return incremental.read_table(spark, base, incremental.PANEL)
+    return incremental.read_panel(spark, base)
 
 
 def streaming_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

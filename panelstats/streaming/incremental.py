@@ -5,35 +5,40 @@ the one raw row that wins under the latest-delivery rule (Messages before
 Time, then the latest delivered_at, then the higher row_no). Because the
 winner is a minimum under a total order, merging a batch is commutative
 and idempotent: replaying a batch, splitting deliveries differently or
-receiving them in another order ends in the same table. The panel is then
-merged by key: rows of the providers a batch touched are rebuilt from
-their winners (updated, inserted, or deleted when they no longer qualify);
-all other rows are kept as stored.
-
-Tables are stored as versions below a base folder in shared storage and a
-reader takes the newest complete version, so a batch that fails halfway
-leaves the previous state readable and nothing is deleted. Structured
-Streaming drives the merge through `foreachBatch`; its checkpoint records
-which files were consumed, so a restart resumes without loss, and a
+receiving them in another order ends in the same table.
+
+Winners and panel are stored in buckets by a hash of the provider's id. A
+batch reads and rewrites only the buckets of the providers in it; all other
+files stay as they are, so a small delivery costs its buckets and not the
+panel. An index names the folder that holds each bucket. It is written last,
+so a batch that fails halfway leaves the previous state readable, readers
+never see winners and panel of different batches, and nothing is deleted.
+
+Structured Streaming drives the merge through `foreachBatch`; its checkpoint
+records which files were consumed, so a restart resumes without loss, and a
 replayed batch is harmless because the merge is idempotent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from panelstats import catalog
+from panelstats.functions.labels import provider_id
 from panelstats.operators import panel as panel_ops
 from panelstats.sources import extract as ex
 from panelstats.sources import storage
 
 WINNERS = "winners"
 PANEL = "panel"
+INDEX = "index"
 WINNER_KEYS: tuple[str, ...] = panel_ops.GROUP_KEYS + ("metric_key",)
 RAW_FIELDS: tuple[str, ...] = tuple(f.name for f in ex.SHEET_SCHEMA.fields)
+WINNER_SCHEMA = StructType([StructField("sheet", StringType()), StructField("sheet_ord", IntegerType()), *ex.SHEET_SCHEMA.fields])
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame | None:
@@ -58,32 +63,71 @@ def winner_rows(extract: DataFrame) -> DataFrame:
     return won.select(F.col("w.*"))
 
 
-def merge_batch(spark: SparkSession, base: str, batch: DataFrame) -> DataFrame:
+def _build(winners: DataFrame) -> DataFrame:
+    return panel_ops.public_panel(panel_ops.build_panel(winners, panel_ops.LATEST_DELIVERED))
+
+
+def _bucket(provider: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(provider_id(provider)), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(df: DataFrame, base: str, name: str, bucket: Column) -> dict[int, str]:
+    """Write `df` split by bucket below a new folder; returns the folder of each bucket that has rows."""
+    path = storage.new_version(f"{base}/{name}")
+    keyed = df.withColumn("bucket", bucket)
+    # Brings a bucket's rows together, and splits a bucket that is far larger than others.
+    keyed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+    held = df.sparkSession.read.schema(keyed.schema).parquet(path).select("bucket").distinct().collect()
+    return {row.bucket: f"{path}/bucket={row.bucket}" for row in held}
+
+
+def _read_buckets(spark: SparkSession, schema: StructType, folders: Iterable[str]) -> DataFrame:
+    folders = list(folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def bucket_folders(spark: SparkSession, base: str) -> tuple[int | None, dict[str, dict[int, str]]]:
+    """The number of buckets (None before the first batch), and for winners and panel the folder of each filled one."""
+    index = read_table(spark, base, INDEX)
+    folders: dict[str, dict[int, str]] = {WINNERS: {}, PANEL: {}}
+    buckets = None
+    for row in index.collect() if index is not None else []:  # at most two rows a bucket
+        buckets = row.buckets
+        folders[row.name][row.bucket] = row.folder
+    return buckets, folders
+
+
+def read_panel(spark: SparkSession, base: str) -> DataFrame:
+    """The stored panel; without rows before the first batch."""
+    _, folders = bucket_folders(spark, base)
+    schema = _build(spark.createDataFrame([], WINNER_SCHEMA)).schema
+    return _read_buckets(spark, schema, folders[PANEL].values())
+
+
+def merge_batch(spark: SparkSession, base: str, batch: DataFrame, buckets: int = 64) -> DataFrame:
     """Merge one batch of raw extract rows (with `sheet` and `sheet_ord`)
-    into the stored winners and panel; returns the new panel."""
+    into the stored winners and panel; returns the new panel.
+
+    `buckets` counts for a new panel; an existing one keeps its number. Choose
+    it so that a bucket of the full panel is a few GB."""
+    stored, folders = bucket_folders(spark, base)
+    buckets = stored or buckets
     batch = batch.select("sheet", "sheet_ord", *RAW_FIELDS)
-    old_winners = read_table(spark, base, WINNERS)
-    candidates = batch if old_winners is None else old_winners.unionByName(batch)
-    winners = write_table(winner_rows(candidates), base, WINNERS)
-
-    touched = panel_ops.with_keys(batch).select(*panel_ops.GROUP_KEYS).distinct()
-    # Keys are compared null-safely throughout: a null role or department is a key value.
-    keyed = panel_ops.with_keys(winners)
-    touched_winners = keyed.join(touched, [keyed[k].eqNullSafe(touched[k]) for k in panel_ops.GROUP_KEYS], "left_semi")
-    rebuilt = panel_ops.public_panel(
-        panel_ops.build_panel(touched_winners.select("sheet", "sheet_ord", *RAW_FIELDS), panel_ops.LATEST_DELIVERED)
-    )
-    old_panel = read_table(spark, base, PANEL)
-    if old_panel is None:
-        merged = rebuilt
-    else:
-        kept = old_panel.join(
-            touched,
-            [old_panel[k].eqNullSafe(touched[k]) for k in panel_ops.GROUP_KEYS],
-            "left_anti",
-        )
-        merged = kept.unionByName(rebuilt)
-    return write_table(merged.select(*catalog.PANEL_COLUMNS), base, PANEL)
+    touched = [row.bucket for row in batch.select(_bucket("de_id", buckets).alias("bucket")).distinct().collect()]
+    if not touched:
+        return read_panel(spark, base)
+
+    old = _read_buckets(spark, WINNER_SCHEMA, [folders[WINNERS][b] for b in touched if b in folders[WINNERS]])
+    new = {WINNERS: _write_buckets(winner_rows(old.unionByName(batch)), base, WINNERS, _bucket("de_id", buckets))}
+    panel = _build(_read_buckets(spark, WINNER_SCHEMA, new[WINNERS].values()))
+    new[PANEL] = _write_buckets(panel, base, PANEL, _bucket("id", buckets))
+
+    rows = []
+    for name in (WINNERS, PANEL):
+        kept = {b: folder for b, folder in folders[name].items() if b not in touched}
+        rows += [(buckets, name, b, folder) for b, folder in (kept | new[name]).items()]
+    write_table(spark.createDataFrame(rows, "buckets int, name string, bucket int, folder string").coalesce(1), base, INDEX)
+    return read_panel(spark, base)
 
 
 def upsert_deliveries(spark: SparkSession, base: str, batches: list[DataFrame]) -> DataFrame:

@@ -41,10 +41,10 @@ def test_stream_restart_gives_same_table(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     base = storage.run_folder(spark, "test_stream")
     incremental.run_stream(spark, data_dir, base)
-    first = incremental.read_table(spark, base, incremental.PANEL).toPandas()
+    first = incremental.read_panel(spark, base).toPandas()
     # A restart with the same checkpoint finds nothing new to do.
     incremental.run_stream(spark, data_dir, base)
-    second = incremental.read_table(spark, base, incremental.PANEL).toPandas()
+    second = incremental.read_panel(spark, base).toPandas()
     want = one_shot(ex.read_extract(spark, data_dir)).toPandas()
     assert same_frames(first, want, KEYS) == []
     assert same_frames(second, want, KEYS) == []
@@ -65,3 +65,26 @@ def test_delivery_counts(spark, data_root):
     day = raw.delivered_at.dt.tz_localize(None) if raw.delivered_at.dt.tz is not None else raw.delivered_at
     assert got.rows.sum() == len(raw)
     assert got.distinct_row_no.sum() == raw.groupby([raw.sheet, day.dt.date]).row_no.nunique().sum()
+
+
+def test_small_batch_leaves_other_buckets_alone(spark, data_root):
+    rows = ex.read_extract(spark, os.path.join(data_root, "sf0.001"))
+    base = storage.run_folder(spark, "test_buckets")
+    one = rows.agg(F.min("de_id")).first()[0]
+    incremental.merge_batch(spark, base, rows.where((F.col("de_id") != one) | (F.col("row_no") % 2 == 0)), buckets=8)
+    _, before = incremental.bucket_folders(spark, base)
+    late = rows.where(F.col("de_id") == one)
+    got = incremental.merge_batch(spark, base, late).toPandas()
+    count, after = incremental.bucket_folders(spark, base)
+    assert count == 8
+    for name in (incremental.WINNERS, incremental.PANEL):
+        assert len(before[name]) > 4
+        assert sum(after[name][b] != folder for b, folder in before[name].items()) == 1
+    assert same_frames(got, one_shot(rows).toPandas(), KEYS) == []
+
+
+def test_batch_without_rows(spark):
+    base = storage.run_folder(spark, "test_no_rows")
+    none = spark.createDataFrame([], incremental.WINNER_SCHEMA)
+    assert incremental.merge_batch(spark, base, none).columns == list(catalog.PANEL_COLUMNS)
+    assert incremental.read_panel(spark, base).count() == 0
