@@ -133,7 +133,6 @@ def exact_quantiles(
     group: Sequence[str] = (),
     names: Sequence[str] | None = None,
     slices: int | None = DEFAULT_SLICES,
-    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Quantiles of non-null `value` per group by linear interpolation
     between order statistics (position 1 + p(n-1)), exact. One row per
@@ -144,10 +143,8 @@ def exact_quantiles(
     partial counts, so repeated values (and a hot value) shrink to one row
     before anything is ordered; the distinct values are then ordered with
     exact running counts, and each order statistic is the value whose
-    count range covers its position. `tiebreak` is accepted for callers
-    that order rows, but equal values need no tie order here.
+    count range covers its position.
     """
-    del tiebreak
     group = list(group)
     names = list(names) if names is not None else [f"q{int(round(p * 100))}" for p in probs]
     vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))

@@ -82,7 +82,7 @@ def provider_ranking(panel: DataFrame) -> DataFrame:
 def rate_median(ranking: DataFrame, rate: str = "sys_ib_hrs_per_sch_week") -> DataFrame:
     """n non-null rates and their exact median (the mean of the two middle
     values when n is even); null median when n is 0."""
-    q = exact_quantiles(ranking, rate, [0.5], names=["median"], tiebreak=[F.col("id")])
+    q = exact_quantiles(ranking, rate, [0.5], names=["median"])
     spark = ranking.sparkSession
     one = spark.range(1).select(F.lit(0).alias("_j"))
     return one.join(q.withColumn("_j", F.lit(0)), "_j", "left").select(
@@ -94,7 +94,7 @@ def high_burden_providers(ranking: DataFrame, prob: float = 0.9) -> DataFrame:
     """Providers whose weekly rate is strictly above the `prob` quantile of
     all non-null rates (linear interpolation)."""
     rate = "sys_ib_hrs_per_sch_week"
-    q = exact_quantiles(ranking, rate, [prob], names=["threshold"], tiebreak=[F.col("id")])
+    q = exact_quantiles(ranking, rate, [prob], names=["threshold"])
     # One row: a proven-size broadcast on a constant key.
     joined = attach_row(ranking.where(F.col(rate).isNotNull()), q.select("threshold"))
     return joined.where(F.col(rate) > F.col("threshold")).select(

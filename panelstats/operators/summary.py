@@ -2,9 +2,10 @@
 
 `describe` computes, per measure and optional group, the count, sum,
 range, mean, sample SD, quartiles and CV. Moments come from one partial
-aggregate over the wide rows; quartiles come from one range-partitioned
-sort of the measures in long form, so no group's values are ever held in
-a single aggregation buffer, however large the panel grows.
+aggregate of the measures in long form. For the quartiles, a sketch of
+fixed size first tells between which values each one lies. Only those few
+values are ordered; of all others it is enough to count them, which happens
+before anything is shuffled. The result is exact.
 """
 
 from __future__ import annotations
@@ -15,23 +16,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats import catalog
-from panelstats.functions.arith import div
+from panelstats.functions.arith import div, null_nan
 from panelstats.operators.joins import attach_row, join_on_keys
 from panelstats.operators.ordering import exact_quantiles
+from panelstats.sources.storage import materialize
 
 STAT_COLUMNS: tuple[str, ...] = ("n", "sum", "min", "max", "mean", "sd", "median", "iqr", "cv")
 
 
 def to_long(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """(by..., _rk, metric, value) rows: one per input row and measure,
-    nulls kept. `_rk` hashes the whole input row; as a sort tie-break it
-    spreads a value shared by many rows (such as zero) over many tasks."""
-    rk = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_rk")
-    return df.select(*by, rk, *[F.col(m).cast("double").alias(m) for m in measures]).unpivot(
-        [*by, "_rk"], list(measures), "metric", "value"
+    """(by..., metric, value) rows: one per input row and measure, nulls kept."""
+    return df.select(*by, *[F.col(m).cast("double").alias(m) for m in measures]).unpivot(
+        list(by), list(measures), "metric", "value"
     )
 
 
+def merge_far_values(
+    df: DataFrame, measures: Sequence[str], by: Sequence[str], probs: Sequence[float], accuracy: int = 1000
+) -> DataFrame:
+    """As `to_long`, but values that can't decide a quantile of `probs` are replaced by one that sorts alike.
+
+    A sketch is off by at most 1 / `accuracy` of a group's values, so each
+    quantile lies between the sketch's values three times that to either side
+    (which leaves room for interpolation from `accuracy` values on; groups with
+    fewer stay as they are). A value between two such ranges becomes the lower end of the
+    next range, and one beyond the last becomes infinite: the positions of all
+    values inside of the ranges stay the same.
+    """
+    margin = 3.0 / accuracy
+    around = [min(max(p + d, 0.0), 1.0) for p in sorted(probs) for d in (-margin, margin)]
+    sketches = [
+        F.when(F.count(null_nan(m)) >= accuracy, F.percentile_approx(null_nan(m), around, accuracy)).alias(m)
+        for m in measures
+    ]
+    ranges = df.groupBy(*by).agg(*sketches).unpivot(list(by), list(measures), "metric", "ends")
+    # Stored, so that Spark knows its size: a row per group and measure, sent to all tasks if small.
+    ranges = materialize(ranges, "quantile_ranges")
+    value, ends = F.col("value"), F.col("ends")
+    merged = F.when(ends.isNull() | F.isnan(value), value)
+    for i in range(0, len(around), 2):
+        merged = merged.when(value < ends[i], ends[i]).when(value <= ends[i + 1], value)
+    merged = merged.when(value.isNotNull(), F.lit(float("inf")))
+    return join_on_keys(to_long(df, measures, by), ranges, [*by, "metric"], "left").select(*by, "metric", merged.alias("value"))
+
+
 def describe(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per (by..., metric) with n, sum (0 when there is nothing to
     add), min, max, mean, sd (sample), median, iqr (q3 - q1, linear
@@ -47,10 +75,9 @@ def describe(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) ->
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sd"),
     )
-    quart = exact_quantiles(
-        long, "value", [0.25, 0.5, 0.75], group=[*by, "metric"], names=["q1", "median", "q3"],
-        tiebreak=[F.col("_rk")],
-    ).drop("n")
+    probs = [0.25, 0.5, 0.75]
+    near = merge_far_values(df, measures, by, probs)
+    quart = exact_quantiles(near, "value", probs, group=[*by, "metric"], names=["q1", "median", "q3"]).drop("n")
     keys = [*by, "metric"]
     joined = join_on_keys(moments, quart, list(keys), "left")
     sd = F.when(F.col("n") >= 2, F.col("sd"))
@@ -162,8 +189,7 @@ def provider_level_summary(panel: DataFrame, measures: Sequence[str] = catalog.P
         F.stddev_samp("value").alias("sd"),
     )
     quart = exact_quantiles(
-        per_id, "value", [0.25, 0.5, 0.75], group=["metric"], names=["q1", "median", "q3"],
-        tiebreak=[F.col("id")],
+        per_id, "value", [0.25, 0.5, 0.75], group=["metric"], names=["q1", "median", "q3"]
     ).drop("n")
     names = [(m,) for m in measures]
     spark = panel.sparkSession

@@ -5,11 +5,13 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from panelstats.functions.arith import null_nan
 from panelstats.functions.labels import metric_key, recode_role
-from panelstats.operators import effort, inference, ordering
+from panelstats.operators import effort, inference, ordering, summary
 from panelstats.operators.inequality import gini
 
 
@@ -140,3 +142,19 @@ def test_correlations_brute_force(spark):
     assert got.loc[("a", "a"), "r"] == pytest.approx(1.0)
     assert math.isnan(got.loc[("c", "c"), "r"]) or got.loc[("c", "c"), "r"] is None
     assert set(got.n) == {50}
+
+
+def test_quartiles_of_many_values(spark):
+    """Enough values for the sketch to leave most of them unordered, with ties, a skewed tail, nulls and a small group."""
+    rng = np.random.default_rng(5)
+    n = 30_000
+    frame = pd.DataFrame({"type": np.where(np.arange(n) < 300, "few", "many"), "tail": rng.lognormal(0, 3, n), "tied": rng.integers(0, 4, n) * 1.0})
+    frame.loc[::7, "tail"] = None
+    df = spark.createDataFrame(frame).withColumn("tail", null_nan("tail")).repartition(5)
+    got = summary.describe(df, ["tail", "tied"], ["type"]).toPandas()
+    assert len(got) == 4
+    for row in got.itertuples():
+        values = frame.loc[frame.type == row.type, row.metric].dropna()
+        q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75])
+        assert row.n == len(values)
+        assert np.allclose([row.median, row.iqr], [median, q3 - q1], rtol=1e-12)
