@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.functions.arith import div, order_key
@@ -191,3 +191,54 @@ def approx_lorenz_deciles(panel: DataFrame, bins: int = APPROX_BINS) -> DataFram
         F.when(F.col("decile") == 10, F.lit(1.0)).otherwise(F.coalesce(F.col("share"), F.lit(0.0))),
     )
     return out.select("decile", share.alias("cum_hours_pct"))
+
+
+def decomposition(panel: DataFrame, departments: DataFrame) -> DataFrame:
+    """How much of the Theil index of monthly in-basket hours lies between
+    sites, between a site's departments, between a department's providers, and
+    between one provider's months: level, groups, theil and pct of the whole.
+
+    Negative and missing hours are left out. Departments without a site form
+    one site, and rows without a department one department. `theil` is null if
+    the mean is 0 or unknown, and `pct` also if all hours are equal.
+
+    Each level is summed up from the groups of the level below, so rows are
+    shuffled once, as partial sums per provider.
+    """
+    hours = panel.where(F.col("sys_ib_hrs") >= 0).select("login_dept", "id", "sys_ib_hrs")
+    mean = hours.agg(F.avg("sys_ib_hrs").alias("mean"))
+    share = attach_row(hours, mean).select("login_dept", "id", div("sys_ib_hrs", "mean").alias("share"))
+
+    def term(x: Column) -> Column:
+        return F.when(x == 0, 0.0).otherwise(x * F.ln(x))
+
+    def between(level: str) -> Column:
+        return F.sum(F.col("rows") * term(F.col("share") / F.col("rows"))).alias(level)
+
+    summed = [F.sum("share").alias("share"), F.sum("rows").alias("rows")]
+    by_provider = share.groupBy("login_dept", "id").agg(
+        F.sum("share").alias("share"), F.count(F.lit(1)).alias("rows"), F.sum(term(F.col("share"))).alias("month")
+    )
+    by_department = by_provider.groupBy("login_dept").agg(
+        *summed, F.sum("month").alias("month"), between("provider"), F.count(F.lit(1)).alias("providers")
+    )
+    sites = departments.select(F.col("dept_id").alias("login_dept"), "site")
+    by_site = by_department.join(sites, "login_dept", "left").groupBy("site").agg(
+        *summed, F.sum("month").alias("month"), F.sum("provider").alias("provider"), between("department"),
+        F.sum("providers").alias("providers"), F.count(F.lit(1)).alias("departments"),
+    )
+    whole = by_site.agg(
+        F.sum("rows").alias("months"), F.sum("providers").alias("providers"), F.sum("departments").alias("departments"),
+        F.count(F.lit(1)).alias("sites"), between("site"), *[F.sum(c).alias(c) for c in ("department", "provider", "month")],
+    )
+    levels = ["site", "department", "provider", "month"]
+    parts = []
+    for level, above in zip(levels, [None, *levels]):
+        inside = F.col(level) - (F.col(above) if above else 0.0)
+        # Adding 0.0 turns a rounded -0.0 into 0.0.
+        theil = F.round(inside / F.col("months"), 12) + 0.0
+        parts.append(F.struct(F.lit(level).alias("level"), F.coalesce(f"{level}s", F.lit(0)).alias("groups"), theil.alias("theil")))
+    total = F.round(F.col("month") / F.col("months"), 12)
+    return whole.select(total.alias("total"), F.inline(F.array(*parts))).select(
+        "level", "groups", "theil", (100.0 * div("theil", "total")).alias("pct")
+    )

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from panelstats import catalog
 from panelstats.functions.labels import cohort
-from panelstats.operators import approx, coverage, departments, effort, enrich, fixed_effects, inequality, inference, monthly
-from panelstats.operators import providers, quality, report, staffing, summary
+from panelstats.operators import approx, coverage, departments, effort, enrich, fixed_effects, history, inequality
+from panelstats.operators import inference, monthly, providers, quality, report, staffing, summary
 from panelstats.operators import panel as panel_ops
 from panelstats.sources import extract as ex
 from panelstats.sources import storage, workbooks
@@ -199,6 +199,10 @@ def lorenz_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return inequality.lorenz_by_value(_full(spark, data_dir))
 
 
+def inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inequality.decomposition(_panel(spark, data_dir), ex.read_departments(spark, data_dir))
+
+
 def department_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     return inequality.department_gini(_panel(spark, data_dir), ex.read_departments(spark, data_dir))
 
@@ -454,6 +458,12 @@ def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.upsert_deliveries(spark, base, [earlier, latest])
 
 
+def panel_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every past state of the panel with the time for which it held, and return the saved table."""
+    folder = storage.run_folder(spark, "panel_history")
+    return _write_read(history.panel_history(_extract(spark, data_dir)), f"{folder}/history")
+
+
 def incremental_panel_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both sheets into the stored panel; returns the panel."""
     base = storage.run_folder(spark, "incremental_panel_load")

@@ -366,3 +366,40 @@ SELECT CASE WHEN grouping(site) = 1 THEN 'All' ELSE site END AS site,
   coalesce(sum(sys_ib_hrs), 0) AS sys_ib_hrs, coalesce(sum(msg_all), 0) AS msg_all
 FROM rows GROUP BY ROLLUP (site, type)
 """
+
+# The Theil index of monthly in-basket hours, split by nested groups.
+INEQUALITY_DECOMPOSITION_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL}),
+hours AS (
+  SELECT d.site, p.login_dept, p.id, p.sys_ib_hrs AS x
+  FROM panel p LEFT JOIN login_departments d ON d.dept_id = p.login_dept
+  WHERE p.sys_ib_hrs >= 0
+),
+means AS (
+  SELECT avg(x) OVER () AS m, x,
+    avg(x) OVER (PARTITION BY site) AS s,
+    avg(x) OVER (PARTITION BY site, login_dept) AS d,
+    avg(x) OVER (PARTITION BY site, login_dept, id) AS p
+  FROM hours
+),
+t AS (
+  SELECT
+    avg(CASE WHEN s = 0 THEN 0 ELSE s / m * ln(s / m) END) AS s,
+    avg(CASE WHEN d = 0 THEN 0 ELSE d / m * ln(d / m) END) AS d,
+    avg(CASE WHEN p = 0 THEN 0 ELSE p / m * ln(p / m) END) AS p,
+    avg(CASE WHEN x = 0 THEN 0 ELSE x / m * ln(x / m) END) AS x
+  FROM means WHERE m > 0
+),
+n AS (
+  SELECT count(DISTINCT coalesce(site, '')) AS s, count(DISTINCT coalesce(login_dept, -1)) AS d,
+    count(DISTINCT (coalesce(login_dept, -1), id)) AS p, count(*) AS x
+  FROM hours
+),
+parts AS (
+  SELECT 'site' AS level, n.s AS groups, t.s AS theil, t.x AS total FROM n, t
+  UNION ALL SELECT 'department', n.d, t.d - t.s, t.x FROM n, t
+  UNION ALL SELECT 'provider', n.p, t.p - t.d, t.x FROM n, t
+  UNION ALL SELECT 'month', n.x, t.x - t.p, t.x FROM n, t
+)
+SELECT level, groups, round(theil, 12) AS theil, 100 * theil / total AS pct FROM parts
+"""

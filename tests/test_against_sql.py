@@ -25,6 +25,7 @@ CASES = [
     ("department_gini", R.DEPARTMENT_GINI_SQL, ["login_dept"]),
     ("completion_rates_by_role", R.COMPLETION_RATES_BY_ROLE_SQL, ["type", "month"]),
     ("department_top_providers", R.DEPARTMENT_TOP_PROVIDERS_SQL, ["login_dept", "rank"]),
+    ("inequality_decomposition", R.INEQUALITY_DECOMPOSITION_SQL, ["level"]),
     ("site_role_rollup", R.SITE_ROLE_ROLLUP_SQL, ["site", "type"]),
 ]
 
