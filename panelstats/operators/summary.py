@@ -105,7 +105,7 @@ def _block_rows(blocks) -> list[tuple[int, str, str, str | None, bool]]:
 
 
 def summary_statistics(
-    full: DataFrame,
+    panel: DataFrame,
     calendar: DataFrame | None,
     by: Sequence[str] = (),
     blocks=catalog.SUMMARY_BLOCKS,
@@ -125,11 +125,11 @@ def summary_statistics(
     elif by:
         raise ValueError("grouped summaries leave the monthly block out")
     panel_measures = [m for _, b, m, _, _ in rows if b != first_block]
-    stats = describe(full, panel_measures, by)
+    stats = describe(panel, panel_measures, by)
     if calendar is not None:
         cal_measures = [m for _, b, m, _, _ in rows if b == first_block]
         stats = stats.unionByName(describe(calendar, cal_measures))
-    meta = full.sparkSession.createDataFrame(
+    meta = panel.sparkSession.createDataFrame(
         rows, "ord int, block string, metric string, base string, has_sum boolean"
     )
     # One metadata row per configured measure: a bounded broadcast.

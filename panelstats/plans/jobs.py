@@ -113,16 +113,16 @@ def provider_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headcount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.headcount_stats(_full(spark, data_dir))
+    return summary.headcount_stats(enrich.full_panel(_panel(spark, data_dir)))
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = _panel(spark, data_dir)
-    return summary.summary_statistics(enrich.full_panel(panel), enrich.monthly_calendar(panel))
+    return summary.summary_statistics(panel, enrich.monthly_calendar(panel))
 
 
 def summary_statistics_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.summary_statistics(_full(spark, data_dir), None, by=["type"])
+    return summary.summary_statistics(_panel(spark, data_dir), None, by=["type"])
 
 
 def provider_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +196,7 @@ def inbasket_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lorenz_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inequality.lorenz_by_value(_full(spark, data_dir))
+    return inequality.lorenz_by_value(_panel(spark, data_dir))
 
 
 def inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,11 +509,10 @@ def summary_table(spark: SparkSession, data_dir: str, csv_folder: str | None = N
     measure rows as text, also written as a CSV file below `csv_folder`
     (default: a new folder in this run's shared storage)."""
     panel = _panel(spark, data_dir)
-    full = enrich.full_panel(panel)
     table = report.summary_table(
         summary.provider_mix(panel),
-        summary.headcount_stats(full),
-        summary.summary_statistics(full, enrich.monthly_calendar(panel)),
+        summary.headcount_stats(enrich.full_panel(panel)),
+        summary.summary_statistics(panel, enrich.monthly_calendar(panel)),
     )
     folder = csv_folder or f"{storage.run_folder(spark, 'summary_table')}/csv"
     report.write_csv(table, folder)
