@@ -20,6 +20,14 @@ def test_panel_pivot_shuffles_once_on_provider_and_department(spark, data_root):
     assert "BroadcastExchange" not in plan
 
 
+def test_panel_pivot_keeps_one_winner_a_row(spark, data_root):
+    """An aggregate per measure would copy the values of all measures for every row of the extract."""
+    extract = ex.read_extract(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(panel_ops.build_panel(extract))
+    final = [line for line in plan.splitlines() if "Aggregate" in line and "functions=[min_by(" in line]
+    assert final and all(line.count("min_by(") == 1 for line in final), plan
+
+
 def test_dedup_shuffles_once(spark, data_root):
     extract = ex.read_extract(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(panel_ops.dedup_extract(extract))
