@@ -177,10 +177,9 @@ def provider_mix(panel: DataFrame) -> DataFrame:
 def provider_level_summary(panel: DataFrame, measures: Sequence[str] = catalog.PANEL_MEASURES) -> DataFrame:
     """Per measure: each provider's mean of its non-null values, then n,
     range, mean, SD, median and IQR across those provider means."""
-    long = to_long(panel, measures, ["id"])
-    per_id = long.groupBy("metric", "id").agg(F.avg("value").alias("value")).where(
-        F.col("value").isNotNull()
-    )
+    # Averaged before the measures become rows: one row per provider is shuffled, not one per value.
+    means = panel.groupBy("id").agg(*[F.avg(F.col(m).cast("double")).alias(m) for m in measures])
+    per_id = to_long(means, measures).where(F.col("value").isNotNull())
     moments = per_id.groupBy("metric").agg(
         F.count("value").alias("n"),
         F.min("value").alias("min"),

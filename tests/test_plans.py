@@ -4,7 +4,9 @@ provider and department, and nothing is broadcast that grows with it."""
 import os
 
 from panelstats.operators import panel as panel_ops
+from panelstats.operators.summary import provider_level_summary
 from panelstats.sources import extract as ex
+from panelstats.sources import storage
 
 
 def _plan(df) -> str:
@@ -28,6 +30,13 @@ def test_panel_pivot_keeps_one_winner_a_row(spark, data_root):
     assert final and all(line.count("min_by(") == 1 for line in final), plan
 
 
+def test_provider_means_are_taken_before_measures_become_rows(spark, data_root):
+    extract = ex.read_extract(spark, os.path.join(data_root, "sf0.001"))
+    panel = storage.materialize(panel_ops.build_panel(extract), "test_provider_means")
+    lines = _plan(provider_level_summary(panel)).splitlines()
+    assert not [line for line in lines if "hashpartitioning(metric" in line and " id#" in line], lines
+
+
 def test_dedup_shuffles_once(spark, data_root):
     extract = ex.read_extract(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(panel_ops.dedup_extract(extract))
