@@ -1,16 +1,20 @@
 """Keeping the panel current as extract rows keep arriving.
 
-State is a `winners` table: for every (id, type, login_dept, metric key)
-the one raw row that wins under the latest-delivery rule (Messages before
-Time, then the latest delivered_at, then the higher row_no). Because the
+State is a `winners` table: a row per (id, type, login_dept) that holds, for
+every measure, the period values of the sheet row that wins under the
+latest-delivery rule (Messages before Time, then the latest delivered_at,
+then the higher row_no), and that row's place in this order. Because the
 winner is a minimum under a total order, merging a batch is commutative
 and idempotent: replaying a batch, splitting deliveries differently or
-receiving them in another order ends in the same table.
+receiving them in another order ends in the same table. As all measures of
+a provider's role and department are in one row, the panel follows from the
+winners row by row, without another shuffle.
 
 Winners and panel are stored in buckets by a hash of the provider's id. A
 batch reads and rewrites only the buckets of the providers in it; all other
 files stay as they are, so a small delivery costs its buckets and not the
-panel. An index names the folder that holds each bucket. It is written last,
+panel. Within these buckets only the providers of the batch are shuffled. An
+index names the folder that holds each bucket. It is written last,
 so a batch that fails halfway leaves the previous state readable, readers
 never see winners and panel of different batches, and nothing is deleted.
 
@@ -28,18 +32,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from panelstats import catalog
-from panelstats.functions.labels import provider_id
+from panelstats.functions.labels import cohort, provider_id
 from panelstats.operators import panel as panel_ops
+from panelstats.operators.joins import join_on_keys
 from panelstats.sources import extract as ex
 from panelstats.sources import storage
 
 WINNERS = "winners"
 PANEL = "panel"
 INDEX = "index"
-WINNER_KEYS: tuple[str, ...] = panel_ops.GROUP_KEYS + ("metric_key",)
 RAW_FIELDS: tuple[str, ...] = tuple(f.name for f in ex.SHEET_SCHEMA.fields)
+# A sheet row as batches bring it, from which winners are chosen.
 WINNER_SCHEMA = StructType([StructField("sheet", StringType()), StructField("sheet_ord", IntegerType()), *ex.SHEET_SCHEMA.fields])
 
+KEYS: tuple[str, ...] = ("id", "type", "login_dept")
+# Up to so many providers of a batch (some 150 MB) are sent to every executor that reads stored winners.
+FEW_PROVIDERS = 3_000_000
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame | None:
     path = storage.latest_version(spark, f"{base}/{name}")
@@ -52,31 +61,40 @@ def write_table(df: DataFrame, base: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def winner_rows(extract: DataFrame) -> DataFrame:
-    """The winning raw row per (id, type, login_dept, metric key), with its
-    sheet and source order, under the latest-delivery rule."""
-    keyed = panel_ops.with_keys(panel_ops.spread_by_provider(extract))
-    row = F.struct("sheet", "sheet_ord", *RAW_FIELDS)
-    won = keyed.groupBy(*WINNER_KEYS).agg(
-        F.min_by(row, panel_ops.delivery_order(panel_ops.LATEST_DELIVERED)).alias("w")
-    )
-    return won.select(F.col("w.*"))
+def _candidates(batch: DataFrame) -> DataFrame:
+    """The rows of a batch that feed a measure, with their place in the delivery order."""
+    rows = panel_ops.measure_rows(batch, panel_ops.LATEST_DELIVERED)
+    names = F.array(*[F.lit(m) for m in catalog.INPUT_MEASURES])
+    return rows.select(*KEYS, names[F.col("place")].alias("measure"), F.struct("order", "values").alias("row"))
+
+
+def _winners(candidates: DataFrame, buckets: int) -> DataFrame:
+    """A row per (id, type, login_dept) with the winning row of each measure."""
+    # One task a bucket, whose file it writes; both groupings keep this partitioning.
+    won = candidates.repartition(buckets, "id").groupBy(*KEYS, "measure").agg(F.min_by("row", "row.order").alias("row"))
+    return won.groupBy(*KEYS).agg(F.map_from_entries(F.collect_list(F.struct("measure", "row"))).alias("rows"))
 
 
 def _build(winners: DataFrame) -> DataFrame:
-    return panel_ops.public_panel(panel_ops.build_panel(winners, panel_ops.LATEST_DELIVERED))
+    """The panel of stored winners, row by row."""
+    wide = winners.select(
+        provider_id("id").alias("id"), "type", cohort("type").alias("group"), "login_dept",
+        *[F.col("rows")[m]["values"].alias(m) for m in catalog.INPUT_MEASURES],
+    )
+    months = panel_ops.months_in_rows(wide, catalog.INPUT_MEASURES)
+    return panel_ops.public_panel(panel_ops.derive_measures(months.where(F.col("sch_days").isNotNull())))
 
 
 def _bucket(provider: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(provider_id(provider)), F.lit(buckets)).cast("int")
+    # The hash that `repartition` uses too, so that a task holds one bucket.
+    return F.pmod(F.hash(F.col(provider).cast("long")), F.lit(buckets)).cast("int")
 
 
-def _write_buckets(df: DataFrame, base: str, name: str, bucket: Column) -> dict[int, str]:
+def _write_buckets(df: DataFrame, base: str, name: str, buckets: int) -> dict[int, str]:
     """Write `df` split by bucket below a new folder; returns the folder of each bucket that has rows."""
     path = storage.new_version(f"{base}/{name}")
-    keyed = df.withColumn("bucket", bucket)
-    # Brings a bucket's rows together, and splits a bucket that is far larger than others.
-    keyed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+    keyed = df.withColumn("bucket", _bucket("id", buckets))
+    keyed.write.partitionBy("bucket").parquet(path, compression="zstd")
     held = df.sparkSession.read.schema(keyed.schema).parquet(path).select("bucket").distinct().collect()
     return {row.bucket: f"{path}/bucket={row.bucket}" for row in held}
 
@@ -97,30 +115,55 @@ def bucket_folders(spark: SparkSession, base: str) -> tuple[int | None, dict[str
     return buckets, folders
 
 
+def _winner_schema(spark: SparkSession) -> StructType:
+    return _winners(_candidates(spark.createDataFrame([], WINNER_SCHEMA)), 1).schema
+
+
 def read_panel(spark: SparkSession, base: str) -> DataFrame:
     """The stored panel; without rows before the first batch."""
     _, folders = bucket_folders(spark, base)
-    schema = _build(spark.createDataFrame([], WINNER_SCHEMA)).schema
+    schema = _build(spark.createDataFrame([], _winner_schema(spark))).schema
     return _read_buckets(spark, schema, folders[PANEL].values())
 
 
-def merge_batch(spark: SparkSession, base: str, batch: DataFrame, buckets: int = 64) -> DataFrame:
+def _merged(old: DataFrame, batch: DataFrame, providers: int, buckets: int) -> DataFrame:
+    """Stored winners with those of a batch of so many providers."""
+    new = _candidates(batch)
+    if providers > FEW_PROVIDERS:
+        changed, others = old, None
+    else:
+        ids = F.broadcast(batch.select(F.col("de_id").alias("id")).distinct())
+        changed, others = (join_on_keys(old, ids, ["id"], how) for how in ("left_semi", "left_anti"))
+    stored = changed.select(*KEYS, F.explode("rows").alias("measure", "row"))
+    won = _winners(stored.unionByName(new), buckets)
+    return won if others is None else others.unionByName(won)
+
+
+def merge_batch(spark: SparkSession, base: str, batch: DataFrame, buckets: int | None = None) -> DataFrame:
     """Merge one batch of raw extract rows (with `sheet` and `sheet_ord`)
     into the stored winners and panel; returns the new panel.
 
-    `buckets` counts for a new panel; an existing one keeps its number. Choose
-    it so that a bucket of the full panel is a few GB."""
+    `buckets` counts for a new panel; an existing one keeps its number. A
+    bucket is the work of one task, so the default is the session's number of
+    shuffle partitions, and 64 at least."""
     stored, folders = bucket_folders(spark, base)
-    buckets = stored or buckets
+    buckets = stored or buckets or max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     batch = batch.select("sheet", "sheet_ord", *RAW_FIELDS)
-    touched = [row.bucket for row in batch.select(_bucket("de_id", buckets).alias("bucket")).distinct().collect()]
-    if not touched:
+    schema = _winner_schema(spark)
+    touched: dict[int, int] = {}
+    if stored:
+        ids = batch.select("de_id").distinct().groupBy(_bucket("de_id", buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("ids"))
+        touched = {row.bucket: row.ids for row in ids.collect()}
+    old = [folders[WINNERS][b] for b in touched if b in folders[WINNERS]]
+    if old:
+        winners = _merged(_read_buckets(spark, schema, old), batch, sum(touched.values()), buckets)
+    else:
+        winners = _winners(_candidates(batch), buckets)
+
+    new = {WINNERS: _write_buckets(winners, base, WINNERS, buckets)}
+    if not new[WINNERS]:
         return read_panel(spark, base)
-
-    old = _read_buckets(spark, WINNER_SCHEMA, [folders[WINNERS][b] for b in touched if b in folders[WINNERS]])
-    new = {WINNERS: _write_buckets(winner_rows(old.unionByName(batch)), base, WINNERS, _bucket("de_id", buckets))}
-    panel = _build(_read_buckets(spark, WINNER_SCHEMA, new[WINNERS].values()))
-    new[PANEL] = _write_buckets(panel, base, PANEL, _bucket("id", buckets))
+    new[PANEL] = _write_buckets(_build(_read_buckets(spark, schema, new[WINNERS].values())), base, PANEL, buckets)
 
     rows = []
     for name in (WINNERS, PANEL):

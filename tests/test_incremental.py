@@ -88,3 +88,28 @@ def test_batch_without_rows(spark):
     none = spark.createDataFrame([], incremental.WINNER_SCHEMA)
     assert incremental.merge_batch(spark, base, none).columns == list(catalog.PANEL_COLUMNS)
     assert incremental.read_panel(spark, base).count() == 0
+
+
+def test_panel_follows_from_winners_without_a_shuffle(spark, data_root):
+    """Only the rows of a batch are shuffled, once; the panel needs no grouping of its own."""
+    rows = ex.read_extract(spark, os.path.join(data_root, "sf0.001"))
+    base = storage.run_folder(spark, "test_one_shuffle")
+    incremental.merge_batch(spark, base, rows, buckets=8)
+    _, folders = incremental.bucket_folders(spark, base)
+    winners = spark.read.parquet(*folders[incremental.WINNERS].values())
+    plan = incremental._build(winners)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan, plan
+
+
+def test_later_batch_with_many_or_few_providers(spark, data_root, monkeypatch):
+    """Made-up ids: a provider without id is merged like any other, however many providers a batch has."""
+    rows = ex.read_extract(spark, os.path.join(data_root, "sf0.001")).where("de_id % 4 = 0")
+    one = rows.agg(F.min("de_id")).first()[0]
+    rows = rows.withColumn("de_id", F.when(F.col("de_id") != one, F.col("de_id")))
+    want = one_shot(rows).toPandas()
+    for few in (0, 1000):
+        monkeypatch.setattr(incremental, "FEW_PROVIDERS", few)
+        base = storage.run_folder(spark, "test_few")
+        incremental.merge_batch(spark, base, rows.where("row_no % 2 = 0"), buckets=4)
+        got = incremental.merge_batch(spark, base, rows.where("row_no % 2 = 1")).toPandas()
+        assert same_frames(got, want, KEYS) == []
