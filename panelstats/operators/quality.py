@@ -129,8 +129,12 @@ def split_invalid(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
 def restatement_audit(extract: DataFrame) -> DataFrame:
     """Per sheet and (de_id, grouper, login_dept, metric key) sent with more
     than one row number: the versions, the first and last delivery times
-    and how many periods the last version changed."""
-    keyed = _keyed(extract)
+    and how many periods the last version changed.
+
+    The rows are shuffled once as they are: hardly any are restated, so
+    summing up before the shuffle would only add a second copy of the values."""
+    rows = extract.select("sheet", "de_id", "grouper", "login_dept", "metric", "row_no", "delivered_at", *catalog.PERIODS)
+    keyed = _keyed(rows.repartition("de_id", "login_dept"))
     order = F.struct("delivered_at", "row_no")
     values = F.struct(*catalog.PERIODS)
     agg = keyed.groupBy("sheet", *RESTATEMENT_KEYS).agg(

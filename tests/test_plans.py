@@ -4,6 +4,7 @@ provider and department, and nothing is broadcast that grows with it."""
 import os
 
 from panelstats.operators import panel as panel_ops
+from panelstats.operators.quality import restatement_audit
 from panelstats.operators.summary import provider_level_summary
 from panelstats.sources import extract as ex
 from panelstats.sources import storage
@@ -55,3 +56,9 @@ def test_scan_prunes_columns_and_filters_labels_before_the_shuffle(spark, data_r
         assert "metric" in output and "row_no" in output, line
         # Rows of metrics the panel does not use are dropped in the scan.
         assert "DataFilters: [" in line and "DataFilters: []" not in line, line
+
+
+def test_restatement_audit_shuffles_rows_once(spark, data_root):
+    extract = ex.read_extract(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(restatement_audit(extract))
+    assert len([line for line in plan.splitlines() if "Exchange" in line]) == 1, plan
