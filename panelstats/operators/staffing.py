@@ -24,7 +24,10 @@ def cross_coverage_load(panel: DataFrame) -> DataFrame:
     department and month present.
     """
     own = ["id", "login_dept"]
-    months = panel.repartition(*own).groupBy(*own, "month").agg(F.sum("sch_days").alias("days"), F.sum("sys_ib_hrs").alias("ib_hrs"))
+    # A fixed number of tasks: merged by shuffled size, which is small for
+    # months that look alike, a task would have to sort far more than it reads.
+    tasks = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    months = panel.repartition(tasks, *own).groupBy(*own, "month").agg(F.sum("sch_days").alias("days"), F.sum("sys_ib_hrs").alias("ib_hrs"))
     by_provider = Window.partitionBy(*own)
     present = months.where("days > 0").select(
         *own, "month", "ib_hrs",

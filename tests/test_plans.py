@@ -5,6 +5,7 @@ import os
 
 from panelstats.operators import panel as panel_ops
 from panelstats.operators.quality import restatement_audit
+from panelstats.operators.staffing import cross_coverage_load
 from panelstats.operators.summary import provider_level_summary
 from panelstats.sources import extract as ex
 from panelstats.sources import storage
@@ -62,3 +63,11 @@ def test_restatement_audit_shuffles_rows_once(spark, data_root):
     extract = ex.read_extract(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(restatement_audit(extract))
     assert len([line for line in plan.splitlines() if "Exchange" in line]) == 1, plan
+
+
+def test_cross_coverage_keeps_its_number_of_tasks(spark, data_root):
+    """Tasks merged by shuffled size would sort many times what they read."""
+    extract = ex.read_extract(spark, os.path.join(data_root, "sf0.001"))
+    panel = storage.materialize(panel_ops.build_panel(extract), "test_cross_coverage")
+    exchanges = [line for line in _plan(cross_coverage_load(panel)).splitlines() if "hashpartitioning(id" in line]
+    assert exchanges and all("REPARTITION_BY_NUM" in line for line in exchanges), exchanges
