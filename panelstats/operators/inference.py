@@ -25,6 +25,7 @@ from panelstats.functions.distributions import normal_two_sided_p, t_quantile, t
 from panelstats.operators.joins import attach_row
 from panelstats.functions import distributions
 from panelstats.operators.ordering import positions
+from panelstats.sources.storage import materialize
 
 # Ship the task code of this module and of the distribution functions by
 # value, so executors need only pandas.
@@ -168,28 +169,28 @@ def correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     are known, with n; r is null for a constant column or fewer than two
     rows."""
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
+    from pyspark.ml.stat import Correlation, Summarizer
 
     measures = list(measures)
     spark = rows.sparkSession
-    kept = rows.select(*[F.col(m).cast("double").alias(m) for m in measures]).dropna()
-    kept = kept.where(~F.greatest(*[F.isnan(m) for m in measures]))
-    # One pass for the row count and each column's range: a constant
-    # column has no correlation, not even with itself.
-    ranges = kept.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[(F.max(m) > F.min(m)).alias(f"_v{i}") for i, m in enumerate(measures)],
-    ).first()
-    n = int(ranges["_n"])
-    varies = [bool(ranges[f"_v{i}"]) for i in range(len(measures))]
+    # Rows with a null or NaN are skipped. The others are stored as vectors,
+    # as they are read several times.
+    doubles = rows.select(*[F.col(m).cast("double").alias(m) for m in measures])
+    assembler = VectorAssembler(inputCols=measures, outputCol="_v", handleInvalid="skip")
+    vectors = materialize(assembler.transform(doubles).select("_v"), "correlations")
+    n = vectors.count()
+    varies = [False] * len(measures)
+    if n >= 2:
+        # A constant column has no correlation, not even with itself.
+        ends = vectors.select(Summarizer.metrics("min", "max").summary(F.col("_v")).alias("_s")).first()["_s"]
+        varies = [bool(low < high) for low, high in zip(ends["min"].toArray(), ends["max"].toArray())]
     values: list[tuple[str, str, float | None, int]] = []
-    if n >= 2 and any(varies):
-        vec = VectorAssembler(inputCols=measures, outputCol="_v").transform(kept).select("_v")
-        matrix = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
+    if any(varies):
+        matrix = Correlation.corr(vectors, "_v", "pearson").head()[0].toArray()
     for i, a in enumerate(measures):
         for j, b in enumerate(measures):
             r = None
-            if n >= 2 and varies[i] and varies[j]:
+            if varies[i] and varies[j]:
                 x = float(matrix[i, j])
                 r = None if x != x else max(-1.0, min(1.0, x))
             values.append((a, b, r, n))

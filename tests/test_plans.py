@@ -3,6 +3,9 @@ provider and department, and nothing is broadcast that grows with it."""
 
 import os
 
+import pytest
+
+from panelstats.operators import inference
 from panelstats.operators import panel as panel_ops
 from panelstats.operators.quality import restatement_audit
 from panelstats.operators.staffing import cross_coverage_load
@@ -71,3 +74,14 @@ def test_cross_coverage_keeps_its_number_of_tasks(spark, data_root):
     panel = storage.materialize(panel_ops.build_panel(extract), "test_cross_coverage")
     exchanges = [line for line in _plan(cross_coverage_load(panel)).splitlines() if "hashpartitioning(id" in line]
     assert exchanges and all("REPARTITION_BY_NUM" in line for line in exchanges), exchanges
+
+
+def test_correlations_store_complete_rows_once(spark, monkeypatch):
+    stored = []
+    keep = storage.materialize
+    monkeypatch.setattr(inference, "materialize", lambda df, job: stored.append(keep(df, job)) or stored[-1], raising=False)
+    nan = float("nan")
+    rows = spark.createDataFrame([(1.0, 2.0), (2.0, 4.0), (3.0, None), (nan, 1.0)], "a double, b double")
+    got = {(r.var1, r.var2): (r.r, r.n) for r in inference.correlations(rows, ["a", "b"]).collect()}
+    assert got["a", "b"] == (pytest.approx(1.0), 2)
+    assert [df.count() for df in stored] == [2]
