@@ -9,6 +9,7 @@ Counts (`n`, `panel_rows`) stay exact.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ QUANTILES: tuple[float, ...] = (0.25, 0.5, 0.75, 0.9)
 QUANTILE_NAMES: tuple[str, ...] = ("q1", "median", "q3", "p90")
 # Sketch accuracy: rank error about 1/ACCURACY of the group size.
 ACCURACY = 10000
+# Measures whose sketches one task merges.
+MEASURES_AT_ONCE = 8
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
@@ -37,8 +40,13 @@ def grouped_quantiles(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame
 
 def measure_quantiles(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per measure (metric): exact n and approximate quartiles and 90th
-    percentile, from one aggregation over the wide rows."""
-    measures = list(measures)
+    percentile, from an aggregation over the wide rows per few measures, so
+    that no one task merges the sketches of all."""
+    parts = [measures[i : i + MEASURES_AT_ONCE] for i in range(0, len(measures), MEASURES_AT_ONCE)]
+    return reduce(DataFrame.unionByName, [_wide_quantiles(df, part) for part in parts])
+
+
+def _wide_quantiles(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     aggs = []
     for i, m in enumerate(measures):
         aggs.append(F.count(m).alias(f"_n{i}"))

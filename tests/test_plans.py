@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from panelstats.operators import inference
+from panelstats import catalog
+from panelstats.operators import approx, inference
 from panelstats.operators import panel as panel_ops
 from panelstats.operators.quality import restatement_audit
 from panelstats.operators.staffing import cross_coverage_load
@@ -76,6 +77,14 @@ def test_cross_coverage_keeps_its_number_of_tasks(spark, data_root):
     assert exchanges and all("REPARTITION_BY_NUM" in line for line in exchanges), exchanges
 
 
+def test_no_task_merges_the_sketches_of_all_measures(spark, data_root):
+    extract = ex.read_extract(spark, os.path.join(data_root, "sf0.001"))
+    panel = storage.materialize(panel_ops.build_panel(extract), "test_sketches")
+    plan = _plan(approx.measure_quantiles(panel, catalog.PANEL_MEASURES))
+    most = max(line.count("percentile_approx(") for line in plan.splitlines())
+    assert 0 < most <= approx.MEASURES_AT_ONCE, plan
+
+
 def test_correlations_store_complete_rows_once(spark, monkeypatch):
     stored = []
     keep = storage.materialize
