@@ -11,6 +11,7 @@ from panelstats.operators import panel as panel_ops
 from panelstats.operators.quality import restatement_audit
 from panelstats.operators.staffing import cross_coverage_load
 from panelstats.operators.summary import provider_level_summary
+from panelstats.plans import jobs
 from panelstats.sources import extract as ex
 from panelstats.sources import storage
 
@@ -94,3 +95,22 @@ def test_correlations_store_complete_rows_once(spark, monkeypatch):
     got = {(r.var1, r.var2): (r.r, r.n) for r in inference.correlations(rows, ["a", "b"]).collect()}
     assert got["a", "b"] == (pytest.approx(1.0), 2)
     assert [df.count() for df in stored] == [2]
+
+
+def _stored(monkeypatch) -> list:
+    """Path and columns of each table that a job stores from now on."""
+    seen = []
+    write = jobs._write_read
+
+    def noted(df, path, partition_by=None):
+        seen.append((path, df.columns))
+        return write(df, path, partition_by)
+
+    monkeypatch.setattr(jobs, "_write_read", noted)
+    return seen
+
+
+def test_clean_panel_writes_the_raw_snapshot_once(spark, data_root, monkeypatch):
+    seen = _stored(monkeypatch)
+    jobs.clean_panel(spark, os.path.join(data_root, "sf0.001"))
+    assert [path.rsplit("/", 1)[1] for path, _ in seen] == ["raw_extract", "panel"]
