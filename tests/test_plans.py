@@ -110,6 +110,13 @@ def _stored(monkeypatch) -> list:
     return seen
 
 
+@pytest.mark.parametrize("job", ["department_gini"])
+def test_panel_is_stored_with_needed_columns_only(spark, data_root, monkeypatch, job):
+    seen = _stored(monkeypatch)
+    getattr(jobs, job)(spark, os.path.join(data_root, "sf0.001"))
+    assert seen and all(len(columns) <= 13 for _, columns in seen), seen
+
+
 def test_clean_panel_writes_the_raw_snapshot_once(spark, data_root, monkeypatch):
     seen = _stored(monkeypatch)
     jobs.clean_panel(spark, os.path.join(data_root, "sf0.001"))
