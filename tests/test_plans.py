@@ -110,7 +110,7 @@ def _stored(monkeypatch) -> list:
     return seen
 
 
-@pytest.mark.parametrize("job", ["department_gini", "department_lorenz"])
+@pytest.mark.parametrize("job", ["department_gini", "department_lorenz", "provider_year_totals"])
 def test_panel_is_stored_with_needed_columns_only(spark, data_root, monkeypatch, job):
     seen = _stored(monkeypatch)
     getattr(jobs, job)(spark, os.path.join(data_root, "sf0.001"))
