@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats import catalog
-from panelstats.functions.arith import null_nan
-from panelstats.operators.panel import GROUP_KEYS, LATEST_DELIVERED, delivery_order, derive_measures, spread_by_provider, with_keys
+from panelstats.functions.labels import cohort, provider_id
+from panelstats.operators.panel import GROUP_KEYS, LATEST_DELIVERED, derive_measures, measure_rows, months_in_rows
 
 
 def panel_history(extract: DataFrame) -> DataFrame:
@@ -25,32 +25,27 @@ def panel_history(extract: DataFrame) -> DataFrame:
     provider, role, department and delivery is ordered. All steps keep the
     partitioning by provider and department that the extract is read into.
     """
-    measures: dict[str, list[str]] = {}
-    for key, measure in catalog.METRIC_MEASURES.items():
-        measures.setdefault(measure, []).append(key)
-    rows = with_keys(spread_by_provider(extract)).where(F.col("metric_key").isin(list(catalog.METRIC_MEASURES)))
-    values = F.array(*[null_nan(p) for p in catalog.PERIODS])
-    candidate = F.struct(delivery_order(LATEST_DELIVERED).alias("order"), values.alias("values"))
-    delivered = rows.groupBy(*GROUP_KEYS, "delivered_at").agg(
-        *[F.min(F.when(F.col("metric_key").isin(keys), candidate)).alias(m) for m, keys in measures.items()]
+    measures = catalog.INPUT_MEASURES
+    keys = ["id", "type", "login_dept"]
+    rows = measure_rows(extract, LATEST_DELIVERED, keep=["delivered_at"]).repartition("id", "login_dept")
+    # One winner a row: an aggregate per measure would copy the values of all measures for every row.
+    won = rows.groupBy(*keys, "delivered_at", "place").agg(F.min(F.struct("order", "values")).alias("row"))
+    delivered = won.groupBy(*keys, "delivered_at").agg(F.map_from_entries(F.collect_list(F.struct("place", "row"))).alias("rows"))
+
+    until_then = Window.partitionBy(*keys).orderBy("delivered_at")
+    winners = delivered.select(*keys, "delivered_at", *[F.col("rows")[i].alias(m) for i, m in enumerate(measures)])
+    known = winners.select(
+        *keys, cohort("type").alias("group"), "delivered_at", *[F.min(m).over(until_then)["values"].alias(m) for m in measures]
     )
-
-    until_then = Window.partitionBy(*GROUP_KEYS).orderBy("delivered_at")
-    known = delivered.select(*GROUP_KEYS, "delivered_at", *[F.min(m).over(until_then)["values"].alias(m) for m in measures])
-    months = F.array(
-        *[
-            F.struct(F.lit(catalog.period_start(p)).alias("month"), *[F.col(m)[i].alias(m) for m in measures])
-            for i, p in enumerate(catalog.PERIODS)
-        ]
-    )
-    states = derive_measures(known.select(*GROUP_KEYS, "delivered_at", F.inline(months)), keep=["delivered_at"])
+    states = derive_measures(months_in_rows(known, measures, keep=["delivered_at"]), keep=["delivered_at"])
 
     # A month without scheduled days has no panel row: its state is null.
     state = F.when(F.col("sch_days").isNotNull(), F.struct(*catalog.PANEL_MEASURES))
-    in_turn = Window.partitionBy(*GROUP_KEYS, "month").orderBy("delivered_at")
+    in_turn = Window.partitionBy(*keys, "month").orderBy("delivered_at")
     states = states.select(*GROUP_KEYS, "month", "delivered_at", state.alias("state"))
     changes = states.withColumn("before", F.lag("state").over(in_turn)).where(~F.col("state").eqNullSafe(F.col("before")))
     spans = changes.withColumn("valid_to", F.lead("delivered_at").over(in_turn)).where(F.col("state").isNotNull())
+    spans = spans.withColumn("id", provider_id("id"))
     return spans.select(*GROUP_KEYS, "month", "state.*", F.col("delivered_at").alias("valid_from"), "valid_to").select(
         *catalog.PANEL_COLUMNS, "valid_from", "valid_to"
     )

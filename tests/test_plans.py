@@ -8,6 +8,7 @@ import pytest
 from panelstats import catalog
 from panelstats.operators import approx, inference
 from panelstats.operators import panel as panel_ops
+from panelstats.operators.history import panel_history
 from panelstats.operators.quality import restatement_audit
 from panelstats.operators.staffing import cross_coverage_load
 from panelstats.operators.summary import provider_level_summary
@@ -37,6 +38,15 @@ def test_panel_pivot_keeps_one_winner_a_row(spark, data_root):
     assert final and all(line.count("min_by(") == 1 for line in final), plan
 
 
+def test_history_keeps_one_winner_a_row(spark, data_root):
+    """Deliveries are summed up without an aggregate per measure, and the extract is shuffled once."""
+    extract = ex.read_extract(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(panel_history(extract))
+    final = [line for line in plan.splitlines() if "Aggregate" in line and "functions=[min(" in line]
+    assert final and all(line.count(" min(") + line.count("[min(") == 1 for line in final), plan
+    assert len([line for line in plan.splitlines() if "Exchange" in line]) == 1, plan
+
+
 def test_provider_means_are_taken_before_measures_become_rows(spark, data_root):
     extract = ex.read_extract(spark, os.path.join(data_root, "sf0.001"))
     panel = storage.materialize(panel_ops.build_panel(extract), "test_provider_means")
